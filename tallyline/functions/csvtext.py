@@ -21,8 +21,10 @@ FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\r\n]*+'
 # separated by commas.  Line ends inside quotes belong to the field.
 RECORD = r"(?=[^\r\n])" + FIELD + r"(?:," + FIELD + r")*+"
 
-# A field at the start of a record or after a comma.
-_FIELD_AT = r"(?:^|,)(" + FIELD + r")"
+# A field after its comma.  Fields are matched on a record with one comma
+# put in front, so every match holds at least its comma and an empty first
+# field is never an empty match (which the matcher would step over).
+_FIELD_AFTER_COMMA = r",(" + FIELD + r")"
 
 # A quoted field: its quoted body and whatever follows the closing quote.
 _QUOTED = r'^"((?:[^"]|"")*)"(.*)$'
@@ -43,7 +45,7 @@ def split_records(text: Column | str) -> Column:
 def split_fields(record: Column | str) -> Column:
     """Array of a record's raw fields, still quoted."""
     record = F.col(record) if isinstance(record, str) else record
-    return F.regexp_extract_all(record, F.lit(_FIELD_AT), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_AFTER_COMMA), 1)
 
 
 def unquote_field(raw: Column) -> Column:
