@@ -13,8 +13,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Whole-text shape of a warehouse timestamp: 'd/m/yyyy H:M:S' with the single
-# quotes included, day first, one or two digits for every part but the year.
-REPORT_TS_PATTERN = r"^'(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{1,2}):(\d{1,2})'$"
+# quotes included, day first, one or two digits for every part but the year
+# (four digits, not 0000).  A trailing '#' is matched too: see parse_report_ts.
+REPORT_TS_PATTERN = r"^'(\d{1,2})/(\d{1,2})/((?!0000)\d{4}) (\d{1,2}):(\d{1,2}):(\d{1,2})'#$"
 
 # Whole-text shape of a run argument: YYYY-MM-DD, nothing around it.
 ISO_DATE_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})$"
@@ -26,16 +27,17 @@ def parse_report_ts(text: Column | str) -> Column:
     """Parse ``'d/m/yyyy H:M:S'`` (quotes included) into ``TIMESTAMP_NTZ``.
 
     Anything else -- NULL, missing quotes, ISO text, an impossible calendar
-    date such as 31 February, a 60th second -- gives NULL.  Parsing never
-    raises, so one bad line cannot fail a whole job.
+    date such as 31 February, hour 24, a 60th second -- gives NULL.  Parsing
+    never raises, so one bad line cannot fail a whole job.
+
+    One regular-expression rewrite turns valid text into ``yyyy-m-d H:M:S``
+    and a zone-free cast checks the calendar.  Text that does not match keeps
+    a trailing ``#``, which no timestamp cast accepts, so it becomes NULL
+    without a second pass.
     """
     text = F.col(text) if isinstance(text, str) else text
-    day, month, year, hour, minute, second = _numbers(text, 6)
-    parsed = F.try_make_timestamp_ntz(
-        years=year, months=month, days=day, hours=hour, mins=minute, secs=second
-    )
-    in_range = (year >= 1) & (hour <= 23) & (minute <= 59) & (second <= 59)
-    return F.when(text.rlike(REPORT_TS_PATTERN) & in_range, parsed)
+    iso = F.regexp_replace(F.concat(text, F.lit("#")), REPORT_TS_PATTERN, "$3-$2-$1 $4:$5:$6")
+    return iso.try_cast("timestamp_ntz")
 
 
 def _numbers(text: Column, count: int) -> list[Column]:

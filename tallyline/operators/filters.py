@@ -51,3 +51,29 @@ def filter_predicate(df: DataFrame, predicate: Column | str | None) -> DataFrame
     if predicate is None:
         return df
     return df.where(F.expr(predicate) if isinstance(predicate, str) else predicate)
+
+
+def report_text_months(text: Column | str, start: _dt.date, end: _dt.date,
+                       max_months: int = 36) -> Column:
+    """Cheap necessary condition for report text ``'d/m/yyyy H:M:S'`` to fall
+    in a window from ``start`` to ``end`` (either end rule): the text holds
+    ``/m/yyyy `` or ``/0m/yyyy `` for a month of the window.
+
+    Substring tests are far cheaper than parsing, so rows of other months are
+    dropped before the parse.  It never drops a row of the window; long
+    windows (more than ``max_months``) skip it.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    if start > end:
+        return F.lit(False)
+    months = []
+    y, m = start.year, start.month
+    while (y, m) <= (end.year, end.month):
+        months.append((y, m))
+        y, m = (y + 1, 1) if m == 12 else (y, m + 1)
+        if len(months) > max_months:
+            return F.lit(True)
+    cond = F.lit(False)
+    for y, m in months:
+        cond = cond | text.contains(f"/{m}/{y} ") | text.contains(f"/{m:02d}/{y} ")
+    return cond

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.dates import derive_date, parse_report_ts, parse_window
 from tallyline.functions.keys import is_blank
-from tallyline.operators.filters import timestamp_window
+from tallyline.operators.filters import report_text_months, timestamp_window
 from tallyline.operators.ordinal import row_ordinal
 from tallyline.plans import DEFAULT_END, DEFAULT_START
 from tallyline.sources import tables
@@ -32,7 +32,8 @@ def with_requested_ts(lines: DataFrame) -> DataFrame:
 def due_lines(lines: DataFrame, start: _dt.date, end: _dt.date,
               whole_end_day: bool = False) -> DataFrame:
     """Export rows due in the window, typed, under their export names."""
-    typed = lines.select("sales_order_no", "item_name", "item_code",
+    candidates = lines.where(report_text_months("requested_delivery_date", start, end))
+    typed = candidates.select("sales_order_no", "item_name", "item_code",
                          parse_report_ts("requested_delivery_date").alias("requested_ts"))
     return typed.where(timestamp_window("requested_ts", start, end, whole_end_day))
 
