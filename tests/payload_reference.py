@@ -47,25 +47,35 @@ def records(payload):
 
 
 def raw_records(payload):
-    """Raw text of every record after the header, without its line end."""
-    out, buf, inside = [], [], False
-    i = 0
-    while i < len(payload):
-        ch = payload[i]
-        if ch == '"':
-            inside = not inside if (buf == [] or inside or buf[-1] == ",") or inside else inside
-            buf.append(ch)
-        elif ch in "\r\n" and not inside:
-            if buf:
-                out.append("".join(buf))
-            buf = []
-            if ch == "\r" and payload[i + 1:i + 2] == "\n":
+    """Raw text of every record after the header, without its line end.
+
+    A field that starts with a quote runs to the closing quote (doubled
+    quotes inside); any other field runs to the next comma or line end.
+    """
+    out, i, n = [], 0, len(payload)
+    while i < n:
+        if payload[i] in "\r\n":
+            i += 1
+            continue
+        start = i
+        while True:
+            if i < n and payload[i] == '"':
                 i += 1
-        else:
-            buf.append(ch)
-        i += 1
-    if buf:
-        out.append("".join(buf))
+                while i < n:
+                    if payload[i] == '"':
+                        if payload[i + 1:i + 2] == '"':
+                            i += 2
+                            continue
+                        i += 1
+                        break
+                    i += 1
+            while i < n and payload[i] not in ",\r\n":
+                i += 1
+            if i < n and payload[i] == ",":
+                i += 1
+                continue
+            break
+        out.append(payload[start:i])
     return out[1:]
 
 
