@@ -35,11 +35,13 @@ RECONCILE_COLUMNS = ("row_index", "order_id", "requested_ts", "item_name", "sku"
 
 def open_cancelled_rows(lines: DataFrame, orders: DataFrame, items: DataFrame,
                         start: _dt.date | None, end: _dt.date | None, *,
-                        whole_end_day: bool = False, store_dates: bool = True) -> DataFrame:
+                        whole_end_day: bool = False, store_dates: bool = True,
+                        forgiving_status: bool = False) -> DataFrame:
     """Unnumbered reconciliation rows.
 
     ``start`` None drops the date condition on both sides (every line, valid
-    date or not); ``store_dates`` False drops it on the store side only.
+    date or not); ``store_dates`` False drops it on the store side only;
+    ``forgiving_status`` ignores case and trailing spaces in the status test.
     """
     if start is None:
         warehouse = lines.select(
@@ -50,7 +52,7 @@ def open_cancelled_rows(lines: DataFrame, orders: DataFrame, items: DataFrame,
     else:
         warehouse = window_lines(lines, start, end, whole_end_day)
     store_start, store_end = (start, end) if store_dates else (None, None)
-    store = store_lines(orders, items, store_start, store_end).select(
+    store = store_lines(orders, items, store_start, store_end, forgiving_status).select(
         "order_id", "sku", "qty_refunded")
     paired = reconcile_join(warehouse, store, ("order_id", "sku"))
     return paired.select(*RECONCILE_COLUMNS[1:])
@@ -93,6 +95,14 @@ def open_cancelled_any_created(spark: SparkSession, data_dir: str, start_date=DE
     return number_rows(window_rows(spark, data_dir, start_date, end_date, store_dates=False))
 
 
+def open_cancelled_lines_any_case(spark: SparkSession, data_dir: str, start_date=DEFAULT_START,
+                                  end_date=DEFAULT_END) -> DataFrame:
+    """The reconciliation with the status test forgiving case and trailing
+    spaces (``Canceled``, ``canceled ``, ``CLOSED``), as a case-insensitive
+    store database would apply it: the refunds the exact test misses."""
+    return number_rows(window_rows(spark, data_dir, start_date, end_date, forgiving_status=True))
+
+
 def open_cancelled_lines_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole refund backlog: every line of every cancelled or closed order."""
     rows = open_cancelled_rows(*_inputs(spark, data_dir), None, None)

@@ -11,7 +11,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.functions.dates import derive_date, parse_report_ts, parse_window
+from tallyline.functions.dates import date_literal, derive_date, parse_report_ts, parse_window, parse_window_argument
 from tallyline.functions.keys import is_blank
 from tallyline.operators.filters import report_text_months, timestamp_window
 from tallyline.operators.ordinal import row_ordinal
@@ -100,3 +100,14 @@ def unmatched_outstanding_lines(spark: SparkSession, data_dir: str, start_date=D
     known = tables.store_orders(spark, data_dir).select(F.col("increment_id").alias("sales_order_no"))
     return (due.join(known, "sales_order_no", "left_anti")
             .select("sales_order_no", "requested_ts", "item_name", "item_code"))
+
+
+def overdue_outstanding_lines(spark: SparkSession, data_dir: str, as_of=DEFAULT_END) -> DataFrame:
+    """Lines still outstanding although their requested day is before ``as_of``,
+    with how many days overdue they are: the warehouse's late backlog."""
+    day = parse_window_argument(as_of, "as_of")
+    typed = with_requested_ts(tables.outstanding_lines(spark, data_dir))
+    requested_date = derive_date("requested_ts")
+    return (typed.where(requested_date < date_literal(day))
+            .select("sales_order_no", "requested_ts", "item_name", "item_code",
+                    F.datediff(date_literal(day), requested_date).alias("days_overdue")))
