@@ -10,6 +10,8 @@ windows already published, so a stopped backfill resumes where it stopped.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -103,15 +105,16 @@ def backfill_manifests(spark: SparkSession, data_dir: str, title: str = REPORT_T
 
 
 def publish_backfill(spark: SparkSession, data_dir: str, output_uri: str,
-                     title: str = REPORT_TITLE) -> list[dict]:
+                     title: str = REPORT_TITLE, parallel_windows: int = 8) -> list[dict]:
     """Publish one report and one manifest per valid window under
     ``<output_uri>/<window_id>/``.
 
     All windows are computed in one job and staged once, partitioned by
-    window; each window's report is then written from its own staged
-    partition.  A window whose manifest exists is left as it is, so rerunning
-    after a stop completes only the missing windows.  Returns the manifests
-    written by this run.
+    window, and counted in one aggregate.  Each window's report is then
+    written from its own staged partition, ``parallel_windows`` windows at a
+    time (concurrent Spark jobs), its manifest only after its report.  A
+    window whose manifest exists is left as it is, so rerunning after a stop
+    completes only the missing windows.  Returns the manifests written.
     """
     base = output_uri.rstrip("/")
     lines, orders, items, windows = _inputs(spark, data_dir)
@@ -126,14 +129,19 @@ def publish_backfill(spark: SparkSession, data_dir: str, output_uri: str,
     number_rows(backfill_rows(lines, orders, items, windows), group_by=("window_id",)) \
         .write.partitionBy("window_id").parquet(staged_at)
     staged = spark.read.parquet(staged_at)
-    written = []
-    for window_id, csv_name in pending:
+    counts = {r["window_id"]: r["n"] for r in
+              staged.groupBy("window_id").agg(F.count(F.lit(1)).alias("n")).collect()}
+
+    def publish(window: tuple[int, str]) -> dict:
+        window_id, csv_name = window
         folder = f"{base}/{window_id}"
         rows = staged.where(F.col("window_id") == window_id).select(*RECONCILE_COLUMNS)
-        count = publish_csv(rows, f"{folder}/{csv_name}")
-        written.append(write_manifest(spark, f"{folder}/{manifest_name(csv_name)}", csv_name, count,
-                                      extra={"window_id": int(window_id)}))
-    return written
+        n = publish_csv(rows, f"{folder}/{csv_name}", count=counts.get(window_id, 0))
+        return write_manifest(spark, f"{folder}/{manifest_name(csv_name)}", csv_name, n,
+                              extra={"window_id": int(window_id)})
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_windows)) as pool:
+        return list(pool.map(publish, pending))
 
 
 def _published_windows(spark: SparkSession, base: str) -> set[int]:

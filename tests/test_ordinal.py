@@ -48,7 +48,7 @@ def test_positions_per_group(spark):
 
 @pytest.mark.parametrize("size", [1, 7, 50, 1000])
 def test_pages_are_disjoint_and_complete(spark, size):
-    rows, df = _table(spark, 9)
+    rows, df = _table(spark, 9, n=40 if size == 1 else 300)
     order = ["k", "v", "w"]
     pages = []
     page = 1

@@ -88,8 +88,10 @@ def test_backfill_publishes_every_window_and_resumes(spark, sf001, tmp_path):
     assert set(everything) == set(expected)
     for wid, m in everything.items():
         assert (m["csv_name"], m["output_length"]) == (expected[wid].csv_name, expected[wid].output_length)
-        rows = csv_scan(spark, f"{out}/{wid}/{m['csv_name']}")
-        assert rows.count() == m["output_length"]
+    published = csv_scan(spark, f"{out}/*/*.csv").select(F.input_file_name().alias("f"))
+    per_file = Counter(r.f.split("/")[-3] for r in published.collect())
+    assert {int(w): n for w, n in per_file.items()} == {
+        w: m["output_length"] for w, m in everything.items() if m["output_length"]}
     assert backfill.publish_backfill(spark, data, out) == []
 
 
