@@ -1,21 +1,44 @@
 """Joins of the reconciliation.
 
-Neither join is hinted: adaptive execution measures the filtered sides at run
-time and broadcasts one only when it is below
-``spark.sql.autoBroadcastJoinThreshold``, otherwise it sort-merges, splitting
-skewed partitions.
+No join is hinted: adaptive execution measures each side at run time and
+broadcasts one only when it is below ``spark.sql.autoBroadcastJoinThreshold``,
+otherwise it sort-merges, splitting skewed partitions.
+
+Outer and anti joins can only build their hash table on the right side, so a
+small filtered side on the left would force the large table on the right to
+be shuffled whole.  The helpers here first cut the large table down to the
+keys of the small side with a semi-join -- whose small build side *can* be
+broadcast, filtering the large table map-side -- and join what is left.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def keys_present(large: DataFrame, small: DataFrame, large_key: str, small_key: str) -> DataFrame:
+    """Rows of ``large`` whose ``large_key`` occurs as ``small_key`` in ``small``."""
+    keys = small.select(F.col(small_key).alias(large_key))
+    return large.join(keys, large_key, "left_semi")
 
 
 def left_join_items(orders: DataFrame, items: DataFrame,
                     order_key: str = "entity_id", item_key: str = "order_id") -> DataFrame:
     """Every order with each of its items; an order without items keeps one
-    row with NULL item columns."""
-    return orders.join(items, orders[order_key] == items[item_key], "left")
+    row with NULL item columns.  Items are first reduced to those of these
+    orders, so the outer join only meets relevant items."""
+    relevant = keys_present(items, orders, item_key, order_key)
+    return orders.join(relevant, orders[order_key] == relevant[item_key], "left")
+
+
+def anti_join_small(small: DataFrame, large: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``small`` with no match in ``large`` on ``keys`` (equi-join
+    semantics: a NULL key never matches, so such rows are kept).  ``large`` is
+    reduced to the keys present in ``small`` before the anti-join."""
+    probe = small.select(*keys)
+    present = large.select(*keys).join(probe, keys, "left_semi")
+    return small.join(present, keys, "left_anti")
 
 
 def reconcile_join(left: DataFrame, right: DataFrame, keys=("order_id", "sku")) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.dates import derive_date, parse_report_ts, parse_window
 from tallyline.functions.keys import normal_order_number, normal_sku
-from tallyline.operators.joins import reconcile_join
+from tallyline.operators.joins import anti_join_small, reconcile_join
 from tallyline.operators.ordinal import row_ordinal
 from tallyline.plans import DEFAULT_END, DEFAULT_START
 from tallyline.plans.store import store_lines
@@ -162,5 +162,5 @@ def cancelled_lines_not_outstanding(spark: SparkSession, data_dir: str, start_da
     lines, orders, items = _inputs(spark, data_dir)
     store = store_lines(orders, items, start, end).where(F.col("sku").isNotNull())
     held = lines.select(F.col("sales_order_no").alias("order_id"), F.col("item_code").alias("sku"))
-    return (store.join(held, ["order_id", "sku"], "left_anti")
+    return (anti_join_small(store, held, ["order_id", "sku"])
             .select("item_id", "order_id", "sku", "qty_refunded"))

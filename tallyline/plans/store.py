@@ -18,7 +18,7 @@ from tallyline.functions.dates import parse_window
 from tallyline.functions.keys import KNOWN_STATUSES, REFUND_STATUSES, status_in
 from tallyline.functions.quantities import is_fractional, truncate_quantity
 from tallyline.operators.filters import day_window
-from tallyline.operators.joins import left_join_items
+from tallyline.operators.joins import anti_join_small, left_join_items
 from tallyline.plans import DEFAULT_END, DEFAULT_START
 from tallyline.sources import tables
 
@@ -71,7 +71,7 @@ def cancelled_orders_without_items(spark: SparkSession, data_dir: str, start_dat
     start, end = parse_window(start_date, end_date)
     orders = refund_orders(tables.store_orders(spark, data_dir), start, end)
     items = tables.store_order_items(spark, data_dir).select(F.col("order_id").alias("entity_id"))
-    return (orders.join(items, "entity_id", "left_anti")
+    return (anti_join_small(orders, items, ["entity_id"])
             .select("entity_id", F.col("increment_id").alias("order_id"), "status", "created_at"))
 
 

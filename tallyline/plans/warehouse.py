@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallyline.functions.dates import date_literal, derive_date, parse_report_ts, parse_window, parse_window_argument
 from tallyline.functions.keys import is_blank
 from tallyline.operators.filters import report_text_months, timestamp_window
+from tallyline.operators.joins import anti_join_small
 from tallyline.operators.ordinal import row_ordinal
 from tallyline.plans import DEFAULT_END, DEFAULT_START
 from tallyline.sources import tables
@@ -98,7 +99,7 @@ def unmatched_outstanding_lines(spark: SparkSession, data_dir: str, start_date=D
     start, end = parse_window(start_date, end_date)
     due = due_lines(tables.outstanding_lines(spark, data_dir), start, end)
     known = tables.store_orders(spark, data_dir).select(F.col("increment_id").alias("sales_order_no"))
-    return (due.join(known, "sales_order_no", "left_anti")
+    return (anti_join_small(due, known, ["sales_order_no"])
             .select("sales_order_no", "requested_ts", "item_name", "item_code"))
 
 

@@ -49,3 +49,19 @@ def test_rollups_aggregate_partially_before_shuffle(spark, sf01):
     plan = _plan(rollups.open_cancelled_by_sku(spark, sf01))
     assert plan.count("HashAggregate") >= 2
     assert "RowNumber" not in plan and "Window" not in plan
+
+
+def test_large_tables_are_never_shuffled_for_small_windows(spark, sf01):
+    """Items, the largest table, are filtered map-side by the window's orders:
+    no exchange sits above its scan."""
+    from tallyline.plans import store
+
+    for df in (reconcile.window_rows(spark, sf01), store.cancelled_lines_window(spark, sf01),
+               store.cancelled_orders_without_items(spark, sf01)):
+        df.write.format("noop").mode("overwrite").save()
+        final = _plan(df).split("== Initial Plan ==")[0]
+        lines = final.splitlines()
+        for i, line in enumerate(lines):
+            if "FileScan" in line and "store_order_items" in line:
+                above = lines[max(0, i - 3):i]
+                assert not any("Exchange hashpartitioning" in a for a in above), final
