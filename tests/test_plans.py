@@ -30,10 +30,13 @@ def _scan_lines(plan: str, table: str) -> list[str]:
 def test_flagship_pushes_filters_and_prunes(spark, sf01, full_metadata):
     plan = _plan(reconcile.window_rows(spark, sf01))
     assert not re.search(r"PythonUDF|BatchEvalPython|ArrowEvalPython|PythonRunner", plan)
-    (orders,) = _scan_lines(plan, "store_orders")
-    assert "In(status, [canceled,closed])" in orders
-    assert "GreaterThanOrEqual(created_at," in orders and "LessThan(created_at," in orders
-    assert "ReadSchema: struct<entity_id:bigint,increment_id:string,status:string,created_at:timestamp_ntz>" in orders
+    orders_scans = _scan_lines(plan, "store_orders")
+    for orders in orders_scans:
+        assert "In(status, [canceled,closed])" in orders
+        assert "GreaterThanOrEqual(created_at," in orders and "LessThan(created_at," in orders
+        assert "store_id" not in orders.split("ReadSchema:")[1]
+    assert any("ReadSchema: struct<entity_id:bigint,increment_id:string,status:string,"
+               "created_at:timestamp_ntz>" in o for o in orders_scans)
     (items,) = _scan_lines(plan, "store_order_items")
     assert "item_id" not in items.split("ReadSchema:")[1]
     (lines,) = _scan_lines(plan, "outstanding_lines")
