@@ -37,14 +37,15 @@ def distinct_pages(payloads: DataFrame) -> DataFrame:
     """Landed pages with exact duplicates removed.
 
     Should one (fetch_id, page_num) still carry different rows, only those
-    with its latest ``fetched_at`` count.  The window and the de-duplication
-    share one shuffle on the page key.
+    with its latest ``fetched_at`` count.  Copies are collapsed first, with
+    partial aggregation before the shuffle, so a page landed any number of
+    times reaches the per-page window as one row per distinct content.
     """
+    distinct = payloads.dropDuplicates()
     latest = F.max("fetched_at").over(Window.partitionBy(*PAGE_KEY))
-    return (payloads.withColumn("_latest", latest)
+    return (distinct.withColumn("_latest", latest)
             .where(F.col("fetched_at") == F.col("_latest"))
-            .drop("_latest")
-            .dropDuplicates())
+            .drop("_latest"))
 
 
 def accepted_pages(payloads: DataFrame, report_name: str = OUTSTANDING_REPORT,
