@@ -60,3 +60,27 @@ def page_numbers(numbered: DataFrame, page_size: int, position: str = "position"
     if page_size < 1:
         raise ValueError("page_size must be >= 1")
     return numbered.withColumn(page, (F.floor(F.col(position) / page_size) + 1).cast("int"))
+
+
+def report_scan(df: DataFrame, columns: list[str] | None = None, filters=None,
+                sort: list[Column | str] | None = None, page_num: int = 1, page_size: int = 0,
+                position: str = "position") -> DataFrame:
+    """Answer a report request: filter, then sort and page, then keep the
+    requested columns.
+
+    ``filters`` is a Column or Spark SQL text (None keeps every row).  With
+    ``sort`` every row gets its 0-based ``position`` and ``page_size`` rows of
+    page ``page_num`` are returned (0 means all).  Paging needs a sort: without
+    a total order pages could overlap.
+    """
+    from tallyline.operators.filters import filter_predicate
+
+    out = filter_predicate(df, filters)
+    if sort:
+        out = report_page(out, sort, page_num, page_size, position=position)
+    elif page_size:
+        raise ValueError("paging a report needs a sort order")
+    if columns:
+        keep = ([position] if sort else []) + [c for c in columns if c != position]
+        out = out.select(*keep)
+    return out

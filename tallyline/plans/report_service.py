@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.dates import parse_window
 from tallyline.operators.ordinal import row_ordinal
-from tallyline.operators.paging import page_numbers, report_page as page_of, top_k
+from tallyline.operators.paging import page_numbers, report_scan, top_k
 from tallyline.plans import DEFAULT_END, DEFAULT_START
 from tallyline.plans.warehouse import DUE_ORDER, due_lines
 from tallyline.sources import tables
@@ -27,8 +27,8 @@ def report_page(spark: SparkSession, data_dir: str, start_date=DEFAULT_START,
 
     ``page_size`` 0 returns every line; a page past the end is empty.
     """
-    page = page_of(_due(spark, data_dir, start_date, end_date), list(DUE_ORDER),
-                   page_num, page_size, position="position")
+    page = report_scan(_due(spark, data_dir, start_date, end_date), list(REPORT_COLUMNS),
+                       sort=list(DUE_ORDER), page_num=page_num, page_size=page_size)
     return page.select(F.col("position").cast("bigint").alias("position"), *REPORT_COLUMNS)
 
 

@@ -87,3 +87,16 @@ def test_top_k(spark):
     assert [r.rank for r in sorted(got, key=lambda r: r.rank)] == list(range(1, 26))
     expect = sorted(rows, key=lambda r: ((r[1] is None, -(r[1] or 0)), _key((r[0],)), _key((r[2],))))[:25]
     assert [tuple(r)[:3] for r in sorted(got, key=lambda r: r.rank)] == expect
+
+
+def test_report_scan_filters_sorts_pages_and_projects(spark):
+    from tallyline.operators.paging import report_scan
+
+    rows, df = _table(spark, 21)
+    got = report_scan(df, ["w", "k"], "v >= 2", ["k", "v", "w"], page_num=2, page_size=10).collect()
+    kept = sorted([r for r in rows if r[1] is not None and r[1] >= 2], key=_key)
+    assert sorted(r.position for r in got) == list(range(10, 20))
+    assert {r.position: (r.k, r.w) for r in got} == {i: (kept[i][0], kept[i][2]) for i in range(10, 20)}
+    assert got[0].__fields__ == ["position", "w", "k"]
+    with pytest.raises(ValueError):
+        report_scan(df, page_size=5)
