@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from tallyline.operators.ordinal import row_ordinal
 
-# Pages ending within this many rows are served by a bounded top-k.
-SHALLOW_PAGE_ROWS = 100_000
+# Pages ending within this many rows are served by a bounded top-k: every task
+# keeps at most this many rows and one task merges them, so the bound keeps
+# that merge small even with thousands of tasks.
+SHALLOW_PAGE_ROWS = 10_000
 
 
 def report_sort(df: DataFrame, order_by: list[Column | str]) -> DataFrame:
