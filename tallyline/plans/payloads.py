@@ -93,22 +93,35 @@ def open_cancelled_lines_from_payloads(spark: SparkSession, data_dir: str,
     return number_rows(rows)
 
 
+def despatched_lines(payloads: DataFrame, start, end) -> DataFrame:
+    """Despatched lines of the latest despatch fetch of each window, with a
+    valid despatch instant in ``[start 00:00:00, end 00:00:00]`` and a
+    quantity of decimal digits: order_id, sku, despatched_ts, qty_despatched."""
+    report = distinct_pages(payloads.where(F.col("report_name") == DESPATCHED_REPORT))
+    pages = accepted_pages(latest_fetches(report), DESPATCHED_REPORT, (DESPATCHED_HEADER,))
+    records = record_columns(page_records(pages), DESPATCHED_FIELDS)
+    return (records
+            .select(F.col("sales_order_no").alias("order_id"), F.col("item_code").alias("sku"),
+                    parse_report_ts("despatch_date").alias("despatched_ts"), "qty_despatched")
+            .where(timestamp_window("despatched_ts", start, end)
+                   & F.col("qty_despatched").rlike(r"^[0-9]+$"))
+            .withColumn("qty_despatched", F.col("qty_despatched").try_cast("bigint")))
+
+
+def despatched_lines_window(spark: SparkSession, data_dir: str, start_date=DEFAULT_START,
+                            end_date=DEFAULT_END) -> DataFrame:
+    """Every despatched line of the window from the latest despatch fetches,
+    parsed and typed: the despatch counterpart of the outstanding export."""
+    start, end = parse_window(start_date, end_date)
+    return despatched_lines(tables.report_payloads(spark, data_dir), start, end)
+
+
 def despatched_cancelled_lines(spark: SparkSession, data_dir: str, start_date=DEFAULT_START,
                                end_date=DEFAULT_END) -> DataFrame:
     """Lines already despatched in the window for cancelled or closed orders:
     goods to recover."""
     start, end = parse_window(start_date, end_date)
-    payloads = tables.report_payloads(spark, data_dir)
-    report = distinct_pages(payloads.where(F.col("report_name") == DESPATCHED_REPORT))
-    pages = accepted_pages(latest_fetches(report), DESPATCHED_REPORT, (DESPATCHED_HEADER,))
-    records = record_columns(page_records(pages), DESPATCHED_FIELDS)
-    despatched = (records
-                  .select(F.col("sales_order_no").alias("order_id"), F.col("item_code").alias("sku"),
-                          parse_report_ts("despatch_date").alias("despatched_ts"),
-                          "qty_despatched")
-                  .where(timestamp_window("despatched_ts", start, end)
-                         & F.col("qty_despatched").rlike(r"^[0-9]+$"))
-                  .withColumn("qty_despatched", F.col("qty_despatched").try_cast("bigint")))
+    despatched = despatched_lines(tables.report_payloads(spark, data_dir), start, end)
     store = store_lines(tables.store_orders(spark, data_dir),
                         tables.store_order_items(spark, data_dir), start, end)
     return (reconcile_join(despatched, store.select("order_id", "sku", "qty_refunded"),

@@ -10,9 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyline.functions.dates import derive_date, parse_report_ts
+from tallyline.functions.keys import REFUND_STATUSES, status_in
+from tallyline.functions.quantities import truncate_quantity
+from tallyline.operators.joins import keys_present, reconcile_join
 from tallyline.operators.paging import top_k
 from tallyline.plans import DEFAULT_END, DEFAULT_START
 from tallyline.plans.reconcile import window_rows
+from tallyline.sources import tables
 
 
 def _qty() -> F.Column:
@@ -60,3 +65,25 @@ def open_cancelled_top_skus(spark: SparkSession, data_dir: str, start_date=DEFAU
     ranked = top_k(per_sku, [F.col("qty").desc(), F.col("lines").desc(),
                              F.col("sku").asc_nulls_first()], k)
     return ranked.select("rank", "sku", "qty", "lines")
+
+
+def refund_backlog_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole refund backlog per store and due week: warehouse lines (any
+    date, valid or not) of cancelled or closed orders, counted by the order's
+    store and the Monday of the line's due week (NULL when the due date is
+    invalid), with distinct orders and units."""
+    orders = tables.store_orders(spark, data_dir).where(status_in("status", REFUND_STATUSES)) \
+        .select("entity_id", F.col("increment_id").alias("order_id"), "store_id")
+    items = keys_present(tables.store_order_items(spark, data_dir), orders, "order_id", "entity_id")
+    store = orders.join(items.select(F.col("order_id").alias("entity_id"), "sku", "qty_ordered"),
+                        "entity_id").select("order_id", "sku", "store_id",
+                                            truncate_quantity("qty_ordered").alias("qty_refunded"))
+    lines = tables.outstanding_lines(spark, data_dir).select(
+        F.col("sales_order_no").alias("order_id"), F.col("item_code").alias("sku"),
+        derive_date(parse_report_ts("requested_delivery_date")).alias("requested_date"))
+    rows = reconcile_join(lines, store, ("order_id", "sku"))
+    week = F.date_trunc("week", F.col("requested_date")).cast("date")
+    return rows.groupBy(F.col("store_id").cast("int").alias("store_id"), week.alias("due_week")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_distinct("order_id").alias("orders"),
+        _qty())

@@ -117,6 +117,7 @@ def test_despatched_lines(spark, data_dir):
     expected = Counter((o, s, ts, q, qr) for (o, s, ts, q) in despatched
                        for (so, ss, qr) in store if so == o and ss == s)
     assert as_multiset(P.despatched_cancelled_lines(spark, data_dir).collect()) == expected
+    assert as_multiset(P.despatched_lines_window(spark, data_dir).collect()) == Counter(despatched)
 
 
 def _random_value(rnd):
