@@ -9,7 +9,6 @@ import random
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from payload_reference import parse_ts
 from tallyline.functions.csvtext import quote_field
