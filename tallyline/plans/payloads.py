@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyline.functions.csvtext import unquote_field
 from tallyline.functions.dates import parse_report_ts, parse_window
 from tallyline.functions.keys import is_blank
-from tallyline.operators.filters import timestamp_window
+from tallyline.operators.filters import report_text_months, timestamp_window
 from tallyline.operators.joins import reconcile_join
 from tallyline.plans import DEFAULT_END, DEFAULT_START
 from tallyline.plans.reconcile import number_rows, open_cancelled_rows
@@ -75,19 +75,27 @@ def payload_record_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
             .select(*PAGE_KEY, "record_no", "reason", "record"))
 
 
-def lines_from_payloads(payloads: DataFrame) -> DataFrame:
+def lines_from_payloads(payloads: DataFrame, start=None, end=None) -> DataFrame:
     """Warehouse lines of the latest fetch of each outstanding-report window,
-    shaped like the flat export."""
+    shaped like the flat export.
+
+    Given a window, records whose raw text cannot hold a date of its months
+    are dropped before their fields are split (a date's ``/m/yyyy `` text is
+    never broken by CSV quoting), so only candidate records are parsed.
+    """
     report = distinct_pages(payloads.where(F.col("report_name") == OUTSTANDING_REPORT))
     pages = accepted_pages(latest_fetches(report))
-    return record_columns(page_records(pages)).select(*OUTSTANDING_FIELDS)
+    records = page_records(pages)
+    if start is not None:
+        records = records.where(report_text_months("record", start, end))
+    return record_columns(records).select(*OUTSTANDING_FIELDS)
 
 
 def open_cancelled_lines_from_payloads(spark: SparkSession, data_dir: str,
                                        start_date=DEFAULT_START, end_date=DEFAULT_END) -> DataFrame:
     """The reconciliation with warehouse lines parsed from landed report pages."""
     start, end = parse_window(start_date, end_date)
-    lines = lines_from_payloads(tables.report_payloads(spark, data_dir))
+    lines = lines_from_payloads(tables.report_payloads(spark, data_dir), start, end)
     rows = open_cancelled_rows(lines, tables.store_orders(spark, data_dir),
                                tables.store_order_items(spark, data_dir), start, end)
     return number_rows(rows)
@@ -99,8 +107,8 @@ def despatched_lines(payloads: DataFrame, start, end) -> DataFrame:
     quantity of decimal digits: order_id, sku, despatched_ts, qty_despatched."""
     report = distinct_pages(payloads.where(F.col("report_name") == DESPATCHED_REPORT))
     pages = accepted_pages(latest_fetches(report), DESPATCHED_REPORT, (DESPATCHED_HEADER,))
-    records = record_columns(page_records(pages), DESPATCHED_FIELDS)
-    return (records
+    records = page_records(pages).where(report_text_months("record", start, end))
+    return (record_columns(records, DESPATCHED_FIELDS)
             .select(F.col("sales_order_no").alias("order_id"), F.col("item_code").alias("sku"),
                     parse_report_ts("despatch_date").alias("despatched_ts"), "qty_despatched")
             .where(timestamp_window("despatched_ts", start, end)
