@@ -6,7 +6,7 @@ from collections import Counter
 
 import duckdb
 
-from payload_reference import parse_ts
+from brute_force import parse_ts
 from tallyline.plans import backlog
 
 

@@ -10,7 +10,7 @@ from decimal import Decimal
 
 import pytest
 
-from payload_reference import parse_ts
+from brute_force import parse_ts
 from tallyline.functions.csvtext import quote_field
 from tallyline.functions.dates import parse_iso_date_text, parse_report_ts, parse_window
 from tallyline.functions.keys import normal_order_number, normal_sku, status_in

@@ -1,5 +1,5 @@
 """Jobs over landed report pages, against a brute-force reading with
-Python's csv module (see payload_reference)."""
+Python's csv module (see brute_force)."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from collections import Counter, defaultdict
 import duckdb
 import pytest
 
-import payload_reference as R
+import brute_force as R
 from oracles import as_multiset, duckdb_connection, sql_rows
 from tallyline.plans import payloads as P
 from tallyline.sources.payloads import csv_payload_rows as parse_pages
@@ -121,6 +121,7 @@ def test_despatched_lines(spark, data_dir):
 
 
 def _random_value(rnd):
+    # Made-up field values covering the CSV quoting cases.
     pool = ["plain", "a,b", 'say "hi"', '12" frame', "two\nlines", "crlf\r\nline", " edge ", " ",
             "Crème brûlée", '"Blue" lamp', ",", '""', "x" * 300, None]
     return rnd.choice(pool)
