@@ -68,3 +68,21 @@ def test_large_tables_are_never_shuffled_for_small_windows(spark, sf01):
             if "FileScan" in line and "store_order_items" in line:
                 above = lines[max(0, i - 3):i]
                 assert not any("Exchange hashpartitioning" in a for a in above), final
+
+
+def test_key_side_is_broadcast_only_under_the_threshold(spark):
+    from tallyline.operators.joins import keys_present
+
+    large = spark.range(0, 5000).withColumnRenamed("id", "k")
+    small = spark.range(0, 50).withColumnRenamed("id", "key")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        joined = keys_present(large, small, "k", "key")
+        assert "BroadcastExchange" in _plan(joined)
+        assert joined.count() == 50
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100b")
+        joined = keys_present(large, small, "k", "key")
+        assert "BroadcastExchange" not in _plan(joined)
+        assert joined.count() == 50
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
