@@ -9,6 +9,8 @@ output and checkpoint.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,10 +51,11 @@ def stream_cancellation_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for held warehouse lines as store orders arrive or change."""
     out, ckpt = _paths(spark, "stream-alerts")
     orders = stream_table(spark, data_dir, tables.STORE_ORDERS)
-    alerts = jobs.cancellation_alerts_stream(orders, tables.store_order_items(spark, data_dir),
-                                             tables.outstanding_lines(spark, data_dir))
-    jobs.run_to_files(alerts, out, ckpt)
-    return spark.read.parquet(out)
+    items = tables.store_order_items(spark, data_dir)
+    lines = tables.outstanding_lines(spark, data_dir)
+    alerts = partial(jobs.cancellation_alerts, items=items, lines=lines)
+    jobs.run_batches_to_files(orders, alerts, out, ckpt)
+    return spark.read.parquet(out).drop("batch_id")
 
 
 def stream_daily_open_counts(spark: SparkSession, data_dir: str) -> DataFrame:

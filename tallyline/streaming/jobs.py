@@ -8,8 +8,11 @@
   landed again with other contents replaces the earlier one.
 * :func:`open_cancelled_stream` flags arriving warehouse lines against the
   store's cancelled lines (a stream-static join).
-* :func:`cancellation_alerts_stream` flags held warehouse lines as store
-  orders arrive.
+* :func:`cancellation_alerts` flags held warehouse lines of arriving store
+  orders.  It runs once per micro-batch (:func:`run_batches_to_files`): the
+  batch's order keys are counted and broadcast to filter the large static
+  tables map-side, which a streaming join (planned without adaptive
+  execution) would otherwise shuffle in every batch.
 * :func:`daily_counts_stream` keeps exact per-day counts; state holds one
   counter per day, so it grows with the calendar, not with the data.
 * :func:`daily_counts_watermarked` finalises each day once the event-time
@@ -29,7 +32,7 @@ from tallyline.functions.dates import derive_date, parse_report_ts
 from tallyline.functions.keys import REFUND_STATUSES, status_in
 from tallyline.functions.quantities import truncate_quantity
 from tallyline.operators.filters import timestamp_window
-from tallyline.operators.joins import reconcile_join
+from tallyline.operators.joins import checked_broadcast, keys_present, reconcile_join
 from tallyline.plans.store import store_lines
 from tallyline.sources.payloads import (
     OUTSTANDING_FIELDS, OUTSTANDING_HEADERS, OUTSTANDING_REPORT, PAGE_KEY,
@@ -83,15 +86,19 @@ def open_cancelled_stream(lines: DataFrame, orders: DataFrame, items: DataFrame,
         "order_id", "requested_ts", "item_name", "sku", "requested_date", "qty_refunded")
 
 
-def cancellation_alerts_stream(orders: DataFrame, items: DataFrame, lines: DataFrame) -> DataFrame:
-    """Held warehouse lines of arriving orders that are cancelled or closed."""
+def cancellation_alerts(orders: DataFrame, items: DataFrame, lines: DataFrame) -> DataFrame:
+    """Held warehouse lines of the given orders that are cancelled or closed."""
     refund = orders.where(status_in("status", REFUND_STATUSES)).select(
         "entity_id", F.col("increment_id").alias("order_id"), "status")
-    order_items = items.select(F.col("order_id").alias("entity_id"), "sku", "qty_ordered")
-    held = lines.select(F.col("sales_order_no").alias("order_id"), F.col("item_code").alias("sku"),
-                        parse_report_ts("requested_delivery_date").alias("requested_ts"),
-                        "item_name")
+    order_items = keys_present(items, refund, "order_id", "entity_id").select(
+        F.col("order_id").alias("entity_id"), "sku", "qty_ordered")
     with_items = refund.join(order_items, "entity_id")
+    keys = checked_broadcast(with_items.select("order_id", "sku").distinct())
+    held = (lines.select(F.col("sales_order_no").alias("order_id"), F.col("item_code").alias("sku"),
+                         "requested_delivery_date", "item_name")
+            .join(keys, ["order_id", "sku"], "left_semi")
+            .select("order_id", "sku",
+                    parse_report_ts("requested_delivery_date").alias("requested_ts"), "item_name"))
     return (reconcile_join(with_items, held, ("order_id", "sku"))
             .select("order_id", "sku", "status",
                     truncate_quantity("qty_ordered").alias("qty_refunded"),
@@ -132,6 +139,26 @@ def run_to_files(stream: DataFrame, output: str, checkpoint: str,
     return query
 
 
+def run_batches_to_files(stream: DataFrame, transform, output: str, checkpoint: str,
+                         available_now: bool = True) -> StreamingQuery:
+    """Apply ``transform`` to every micro-batch as a batch DataFrame and write
+    its result to ``output/batch_id=<id>``.
+
+    A batch replayed after a failure overwrites its own folder, so the output
+    holds every batch exactly once; read it with ``spark.read.parquet(output)``.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        transform(batch).write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+
+    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    query = writer.start()
+    if available_now:
+        query.awaitTermination()
+    return query
+
+
 def run_complete_to_table(stream: DataFrame, output: str, checkpoint: str,
                           available_now: bool = True) -> StreamingQuery:
     """Keep the complete result of an aggregating stream at ``output``.

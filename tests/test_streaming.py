@@ -78,3 +78,24 @@ def test_watermarked_counts_are_bounded_by_exact(spark, sf01):
     assert windowed
     for r in windowed:
         assert 0 < r.lines <= exact[r.requested_date]
+
+
+def test_alerts_per_batch_restart(spark, sf01, tmp_path):
+    from oracles import sql_rows
+
+    orders = spark.read.parquet(f"{sf01}/store_orders.parquet")
+    items = spark.read.parquet(f"{sf01}/store_order_items.parquet")
+    lines = spark.read.parquet(f"{sf01}/outstanding_lines.parquet")
+    landing, out, ckpt = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    first, second = orders.randomSplit([0.6, 0.4], seed=4)
+
+    def alerts(batch):
+        return jobs.cancellation_alerts(batch, items, lines)
+
+    first.coalesce(1).write.parquet(landing)
+    jobs.run_batches_to_files(stream_folder(spark, landing, orders.schema, 1), alerts, out, ckpt)
+    second.coalesce(1).write.mode("append").parquet(landing)
+    jobs.run_batches_to_files(stream_folder(spark, landing, orders.schema, 1), alerts, out, ckpt)
+    got = spark.read.parquet(out).drop("batch_id").collect()
+    _cols, expected = sql_rows(sf01, "stream_cancellation_alerts")
+    assert as_multiset(got) == as_multiset(expected)
