@@ -34,6 +34,7 @@ from tallyline.functions.quantities import truncate_quantity
 from tallyline.operators.filters import timestamp_window
 from tallyline.operators.joins import checked_broadcast, keys_present, reconcile_join
 from tallyline.plans.store import store_lines
+from tallyline.session import working_dir
 from tallyline.sources.payloads import (
     OUTSTANDING_FIELDS, OUTSTANDING_HEADERS, OUTSTANDING_REPORT, PAGE_KEY,
 )
@@ -75,13 +76,19 @@ def resolve_payload_log(log: DataFrame) -> DataFrame:
 
 def open_cancelled_stream(lines: DataFrame, orders: DataFrame, items: DataFrame,
                           start: _dt.date, end: _dt.date) -> DataFrame:
-    """Arriving warehouse lines due in the window, paired with cancelled store lines."""
+    """Arriving warehouse lines due in the window, paired with cancelled store lines.
+
+    The store side is read once and checkpointed (it is small: one window's
+    cancelled lines), so micro-batches never rescan the order-lines table.
+    """
     due = (lines.select(F.col("sales_order_no").alias("order_id"),
                         parse_report_ts("requested_delivery_date").alias("requested_ts"),
                         "item_name", F.col("item_code").alias("sku"))
            .where(timestamp_window("requested_ts", start, end))
            .withColumn("requested_date", derive_date("requested_ts")))
-    store = store_lines(orders, items, start, end).select("order_id", "sku", "qty_refunded")
+    working_dir(orders.sparkSession)
+    store = store_lines(orders, items, start, end).select("order_id", "sku", "qty_refunded") \
+        .checkpoint(eager=True)
     return reconcile_join(due, store, ("order_id", "sku")).select(
         "order_id", "requested_ts", "item_name", "sku", "requested_date", "qty_refunded")
 
