@@ -120,16 +120,28 @@ def daily_counts_stream(lines: DataFrame) -> DataFrame:
             .groupBy("requested_date").agg(F.count(F.lit(1)).alias("lines")))
 
 
+def _as_utc_instant(ntz: F.Column) -> F.Column:
+    """The instant whose UTC wall clock reads ``ntz``: event time for
+    watermarks (which need a zoned timestamp) without any session zone."""
+    days = F.datediff(ntz.cast("date"), F.lit("1970-01-01").cast("date")).cast("bigint")
+    seconds = days * 86400 + F.hour(ntz) * 3600 + F.minute(ntz) * 60 + F.second(ntz)
+    return F.timestamp_seconds(seconds)
+
+
 def daily_counts_watermarked(lines: DataFrame, lateness: str = "20 days") -> DataFrame:
     """Per-day counts finalised once the watermark (latest due instant seen
-    minus ``lateness``) passes the day's end; later lines are dropped."""
-    timed = lines.select(parse_report_ts("requested_delivery_date").alias("requested_ts")) \
-        .where(F.col("requested_ts").isNotNull()) \
-        .withColumn("requested_ts", F.col("requested_ts").cast("timestamp"))
-    counts = (timed.withWatermark("requested_ts", lateness)
-              .groupBy(F.window("requested_ts", "1 day")).agg(F.count(F.lit(1)).alias("lines")))
-    return counts.select(F.col("window.start").cast("timestamp_ntz").cast("date")
-                         .alias("requested_date"), "lines")
+    minus ``lateness``) passes the day's end; later lines are dropped.
+
+    Days are calendar days of the wall-clock due time, whatever the session
+    time zone.
+    """
+    timed = (lines.select(parse_report_ts("requested_delivery_date").alias("requested_ts"))
+             .where(F.col("requested_ts").isNotNull())
+             .select(_as_utc_instant(F.col("requested_ts")).alias("event_time")))
+    counts = (timed.withWatermark("event_time", lateness)
+              .groupBy(F.window("event_time", "1 day")).agg(F.count(F.lit(1)).alias("lines")))
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("window.start")) / 86400).cast("int"))
+    return counts.select(day.alias("requested_date"), "lines")
 
 
 def run_to_files(stream: DataFrame, output: str, checkpoint: str,

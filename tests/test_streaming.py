@@ -78,6 +78,22 @@ def test_watermarked_counts_are_bounded_by_exact(spark, sf01):
     assert windowed
     for r in windowed:
         assert 0 < r.lines <= exact[r.requested_date]
+    # Nearly every finalised day is complete: only lines later than the
+    # allowance are dropped.
+    complete = sum(r.lines == exact[r.requested_date] for r in windowed)
+    assert complete >= 0.9 * len(windowed)
+
+
+def test_watermarked_days_ignore_session_zone(spark, sf01):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = sorted(map(tuple, streams.stream_daily_open_counts_watermarked(spark, sf01).collect()))
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        ny = sorted(map(tuple, streams.stream_daily_open_counts_watermarked(spark, sf01).collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert utc == ny
 
 
 def test_alerts_per_batch_restart(spark, sf01, tmp_path):
