@@ -87,8 +87,8 @@ def reconcile_all_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _csv_name(title: str) -> F.Column:
-    return F.concat(F.lit(title + " "), F.date_format("start_date", "yyyy-MM-dd"), F.lit(" - "),
-                    F.date_format("end_date", "yyyy-MM-dd"), F.lit(".csv"))
+    return F.concat(F.lit(title + " "), F.col("start_date").cast("string"), F.lit(" - "),
+                    F.col("end_date").cast("string"), F.lit(".csv"))
 
 
 def backfill_manifests(spark: SparkSession, data_dir: str, title: str = REPORT_TITLE) -> DataFrame:

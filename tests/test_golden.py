@@ -141,3 +141,20 @@ def test_rerun_replaces_report(spark, tmp_path):
     published_text(spark, tmp_path, orders=[(a, b, c, "processing", e) for a, b, c, _, e in ORDERS])
     text, manifest = published_text(spark, tmp_path)
     assert text == EXPECTED and manifest["output_length"] == 7
+
+
+def test_clock_change_hour_survives_publication(spark, tmp_path):
+    # 01:30 on 28 March 2021 does not exist in London; it is a wall-clock value here.
+    warehouse = WAREHOUSE + [("1002", "'28/03/2021 01:30:00'", "Lamp", "C3")]
+    start, end = dt.date(2021, 3, 1), dt.date(2021, 3, 31)
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/London")
+    try:
+        text, _manifest = published_text(spark, tmp_path, start=start, end=end, warehouse=warehouse)
+        lines, o, i = frames(spark, warehouse=warehouse)
+        rows = number_rows(open_cancelled_rows(lines, o, i, start, end))
+        records = sorted(render_records(rows).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert "2021-03-28 01:30:00" in text
+    assert "".join(r.record + "\n" for r in records) == text
