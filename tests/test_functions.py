@@ -132,3 +132,23 @@ def test_quote_field_matches_csv_rules(spark):
     got = [r.q for r in _one_column(spark, values + [None]).select(quote_field("v").alias("q")).collect()]
     assert got[:-1] == [_python_quoted(v) for v in values]
     assert got[-1] == ""
+
+
+@pytest.mark.parametrize("start,end", [
+    (dt.date(2021, 12, 20), dt.date(2022, 1, 10)),
+    (dt.date(2022, 11, 1), dt.date(2022, 11, 30)),
+    (dt.date(2021, 1, 1), dt.date(2024, 6, 30)),
+    (dt.date(2022, 3, 5), dt.date(2022, 3, 1)),
+])
+def test_month_prefilter_never_drops_window_rows(spark, start, end):
+    from tallyline.operators.filters import report_text_months, timestamp_window
+
+    texts = _near_miss_texts(3000, seed=23)
+    rnd = random.Random(5)
+    texts += [f"'{d}/{m}/{y} {rnd.randint(0, 23)}:00:00'" for d in (1, 9, 28) for m in range(1, 13)
+              for y in (2021, 2022)]
+    df = _one_column(spark, texts).select("v", parse_report_ts("v").alias("t"))
+    for whole in (False, True):
+        lost = df.where(timestamp_window("t", start, end, whole)
+                        & ~report_text_months("v", start, end)).count()
+        assert lost == 0
