@@ -7,13 +7,19 @@ A global ``row_number()`` would move every row into one task.  Here:
 2. large copy counts are cut into chunks of at most ``chunk_rows``;
 3. the (row, chunk) units, now unique, are range-partitioned on the order,
    which spreads them evenly over tasks;
-4. each task sums its units' lengths (a running sum within the task), the
-   per-task totals -- one row per task -- give each task's offset;
+4. a running sum of unit lengths within each range, and the ranges' totals
+   -- one row per range -- give every unit its first number;
 5. units are expanded back into their copies with consecutive numbers.
 
 The numbered units are checkpointed before the offsets are taken, so the
 offsets and the rows they apply to come from one materialisation, and a lost
 executor cannot make them disagree.
+
+Cost: an aggregation shuffle (after map-side partial aggregation), a range
+shuffle with its sampling pass, a shuffle of the units to their range's
+window, one checkpoint write, and a broadcast of one row per range.  No task
+ever holds more than one range, and a range never holds more than
+``chunk_rows`` copies of one row.
 """
 
 from __future__ import annotations
