@@ -17,9 +17,9 @@ executor cannot make them disagree.
 
 Cost: an aggregation shuffle (after map-side partial aggregation), a range
 shuffle with its sampling pass, a shuffle of the units to their range's
-window, one checkpoint write, and a broadcast of one row per range.  No task
-ever holds more than one range, and a range never holds more than
-``chunk_rows`` copies of one row.
+window, one checkpoint write, and a broadcast of one row per range.  The
+copies of one row travel as chunks of at most ``chunk_rows``, which the range
+partitioner can place in different ranges like any other distinct units.
 """
 
 from __future__ import annotations
