@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -150,7 +151,7 @@ def _published_windows(spark: SparkSession, base: str) -> set[int]:
         found = spark.read.schema("csv_name STRING, output_length BIGINT, window_id BIGINT") \
             .json(f"{base}/*/*.manifest.json")
         return {r["window_id"] for r in found.select("window_id").distinct().collect()}
-    except Exception as exc:  # nothing published yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
             return set()
         raise
