@@ -1,6 +1,6 @@
 """Command line: run the daily reconciliation or a backfill.
 
-    python -m tallyline reconcile START_DATE END_DATE OUTPUT --data DATA_DIR [--single-file]
+    python -m tallyline reconcile START_DATE END_DATE OUTPUT --data DATA_DIR [--single-file] [--from-pages]
     python -m tallyline backfill OUTPUT --data DATA_DIR
 
 DATA_DIR holds the landed tables (``<table>.parquet``); OUTPUT is any
@@ -30,6 +30,8 @@ def main(argv: list[str] | None = None) -> int:
     rec.add_argument("output")
     rec.add_argument("--data", required=True)
     rec.add_argument("--single-file", action="store_true")
+    rec.add_argument("--from-pages", action="store_true",
+                     help="read warehouse lines from landed report pages instead of the export")
     back = sub.add_parser("backfill", help="publish every requested run window")
     back.add_argument("output")
     back.add_argument("--data", required=True)
@@ -38,7 +40,8 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"tallyline-{args.command}").getOrCreate()
     if args.command == "reconcile":
         result = run_reconciliation(spark, args.data, args.output, args.start_date, args.end_date,
-                                    single_file=args.single_file)
+                                    single_file=args.single_file,
+                                    lines_source="pages" if args.from_pages else "export")
     else:
         result = publish_backfill(spark, args.data, args.output)
     json.dump(result, sys.stdout)

@@ -106,3 +106,13 @@ def test_backfill_rows_equal_single_windows(spark, sf001):
 def test_run_manifest_counts_duplicates(spark, sf01):
     (row,) = publication.run_manifest(spark, sf01, dt.date(2022, 11, 1), dt.date(2022, 11, 30)).collect()
     assert row.output_length == reconcile.open_cancelled_lines(spark, sf01).count()
+
+
+def test_run_from_landed_pages(spark, sf01, tmp_path):
+    from tallyline.plans.payloads import open_cancelled_lines_from_payloads
+
+    manifest = publication.run_reconciliation(spark, sf01, str(tmp_path), lines_source="pages")
+    expected = open_cancelled_lines_from_payloads(spark, sf01)
+    assert manifest["output_length"] == expected.count()
+    read = csv_scan(spark, str(tmp_path / manifest["csv_name"]))
+    assert read.count() == manifest["output_length"]
