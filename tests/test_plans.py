@@ -3,6 +3,8 @@ read, and no Python runs inside the reconciliation."""
 
 from __future__ import annotations
 
+import contextlib
+import io
 import re
 
 from tallyline.plans import reconcile, rollups
@@ -20,7 +22,11 @@ def full_metadata(spark):
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan as ``explain()`` prints it (final plan once executed)."""
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain()
+    return buf.getvalue()
 
 
 def _scan_lines(plan: str, table: str) -> list[str]:
