@@ -18,6 +18,7 @@ from tallyline.operators.joins import reconcile_join
 from tallyline.plans import DEFAULT_END, DEFAULT_START
 from tallyline.plans.reconcile import number_rows, open_cancelled_rows
 from tallyline.plans.store import store_lines
+from tallyline.plans.warehouse import due_lines
 from tallyline.sources import tables
 from tallyline.sources.payloads import (
     DESPATCHED_FIELDS, DESPATCHED_HEADER, DESPATCHED_REPORT, OUTSTANDING_FIELDS,
@@ -135,3 +136,32 @@ def despatched_cancelled_lines(spark: SparkSession, data_dir: str, start_date=DE
     return (reconcile_join(despatched, store.select("order_id", "sku", "qty_refunded"),
                            ("order_id", "sku"))
             .select("order_id", "sku", "despatched_ts", "qty_despatched", "qty_refunded"))
+
+
+def export_page_mismatches(spark: SparkSession, data_dir: str, start_date=DEFAULT_START,
+                           end_date=DEFAULT_END) -> DataFrame:
+    """Lines due in the window that the flat export and the landed report
+    pages (latest fetch of each window) hold a different number of times:
+    where the warehouse's two feeds disagree.
+
+    Both sides are counted per line before a full outer join on all four
+    columns (NULL equal to NULL); lines missing on one side count 0 there.
+    """
+    start, end = parse_window(start_date, end_date)
+    cols = ["sales_order_no", "requested_ts", "item_name", "item_code"]
+    export = (due_lines(tables.outstanding_lines(spark, data_dir), start, end)
+              .groupBy(*cols).agg(F.count(F.lit(1)).alias("export_lines")))
+    pages = (due_lines(lines_from_payloads(tables.report_payloads(spark, data_dir), start, end),
+                       start, end)
+             .groupBy(*cols).agg(F.count(F.lit(1)).alias("page_lines")))
+    e, p = export.alias("e"), pages.alias("p")
+    cond = None
+    for c in cols:
+        term = F.col(f"e.{c}").eqNullSafe(F.col(f"p.{c}"))
+        cond = term if cond is None else cond & term
+    both = e.join(p, cond, "full")
+    counts = [F.coalesce(F.col("e.export_lines"), F.lit(0)).alias("export_lines"),
+              F.coalesce(F.col("p.page_lines"), F.lit(0)).alias("page_lines")]
+    keys = [F.when(F.col("e.export_lines").isNotNull(), F.col(f"e.{c}"))
+            .otherwise(F.col(f"p.{c}")).alias(c) for c in cols]
+    return both.select(*keys, *counts).where(F.col("export_lines") != F.col("page_lines"))

@@ -152,3 +152,26 @@ def test_random_pages_round_trip(spark):
                                       "payload string")
     got = as_multiset(parse_pages(df).collect())
     assert got == Counter({k: v for k, v in expected.items()})
+
+
+def test_export_page_mismatches(spark, data_dir):
+    lo, hi = dt.datetime(2022, 11, 1), dt.datetime(2022, 11, 30)
+    export = Counter()
+    for (no, text, name, code) in duckdb.connect().execute(
+            f"SELECT * FROM read_parquet('{data_dir}/outstanding_lines.parquet')").fetchall():
+        ts = R.parse_ts(text)
+        if ts is not None and lo <= ts <= hi:
+            export[(no, ts, name, code)] += 1
+    rows = R.distinct_latest(landed(data_dir))
+    keep = R.latest_fetch_ids(rows, "Outstanding sales orders")
+    pages = Counter()
+    for r in R.accepted(rows):
+        if r[0] in keep:
+            for rec in R.records(r[7]):
+                ts = R.parse_ts(rec[1]) if len(rec) == 4 else None
+                if ts is not None and lo <= ts <= hi:
+                    pages[(rec[0], ts, rec[2], rec[3])] += 1
+    expected = Counter({(*k, export[k], pages[k]): 1 for k in set(export) | set(pages)
+                        if export[k] != pages[k]})
+    got = as_multiset(P.export_page_mismatches(spark, data_dir).collect())
+    assert got == expected
