@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tallyline.functions.dates import derive_date, parse_iso_date_text, parse_report_ts
 from tallyline.functions.keys import REFUND_STATUSES, status_in
 from tallyline.functions.quantities import truncate_quantity
-from tallyline.operators.joins import left_join_items, reconcile_join
+from tallyline.operators.joins import checked_broadcast, left_join_items, reconcile_join
 from tallyline.plans.reconcile import RECONCILE_COLUMNS, number_rows
 from tallyline.session import scratch_path
 from tallyline.sinks.publish import REPORT_TITLE, manifest_name, publish_csv, write_manifest
@@ -50,27 +50,35 @@ def window_days(checked: DataFrame) -> DataFrame:
 
 def backfill_rows(lines: DataFrame, orders: DataFrame, items: DataFrame,
                   windows: DataFrame) -> DataFrame:
-    """Unnumbered reconciliation rows of every valid window, with window_id."""
+    """Unnumbered reconciliation rows of every valid window, with window_id.
+
+    The store side (cancelled lines of every window) is built first; the
+    warehouse lines are cut to its (order, SKU) keys before they are spread
+    over the windows that contain their due day.
+    """
     days = window_days(checked_windows(windows))
+    refund = orders.where(status_in("status", REFUND_STATUSES)).select(
+        "entity_id", "increment_id", derive_date("created_at").alias("created_day"))
+    refund = refund.join(days.select("window_id", "day"), refund["created_day"] == days["day"]) \
+        .select("window_id", "entity_id", "increment_id")
+    item_cols = items.select(F.col("order_id").alias("_order_ref"), "sku", "qty_ordered")
+    store = (left_join_items(refund, item_cols, "entity_id", "_order_ref")
+             .select("window_id", F.col("increment_id").alias("order_id"), "sku",
+                     truncate_quantity("qty_ordered").alias("qty_refunded")))
+    store_keys = checked_broadcast(store.select("order_id", "sku").distinct())
+
     typed = lines.select(F.col("sales_order_no").alias("order_id"),
                          parse_report_ts("requested_delivery_date").alias("requested_ts"),
                          "item_name", F.col("item_code").alias("sku"))
-    typed = typed.withColumn("requested_date", derive_date("requested_ts")) \
-        .where(F.col("requested_ts").isNotNull())
+    typed = (typed.join(store_keys, ["order_id", "sku"], "left_semi")
+             .withColumn("requested_date", derive_date("requested_ts"))
+             .where(F.col("requested_ts").isNotNull()))
     # The warehouse window ends at the first instant of its end day.
     in_window = (F.col("requested_date") < F.col("end_date")) | (
         F.col("requested_ts") == F.col("end_date").cast("timestamp_ntz"))
     warehouse = (typed.join(days, typed["requested_date"] == days["day"])
                  .where(in_window)
                  .select("window_id", *RECONCILE_COLUMNS[1:6]))
-    refund = orders.where(status_in("status", REFUND_STATUSES)).select(
-        "entity_id", "increment_id", derive_date("created_at").alias("created_day"))
-    refund = refund.join(days.select("window_id", "day"), refund["created_day"] == days["day"]) \
-        .select("window_id", "entity_id", "increment_id")
-    item_cols = items.select(F.col("order_id").alias("_order_ref"), "sku", "qty_ordered")
-    store = (left_join_items(refund, item_cols, "entity_id", "_order_ref")
-             .select("window_id", F.col("increment_id").alias("order_id"), "sku",
-                     truncate_quantity("qty_ordered").alias("qty_refunded")))
     return reconcile_join(warehouse, store, ("window_id", "order_id", "sku")) \
         .select("window_id", *RECONCILE_COLUMNS[1:])
 

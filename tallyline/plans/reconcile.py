@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.dates import derive_date, parse_report_ts, parse_window
 from tallyline.functions.keys import normal_order_number, normal_sku
-from tallyline.operators.joins import anti_join_small, reconcile_join
+from tallyline.operators.joins import anti_join_small, checked_broadcast, reconcile_join
 from tallyline.operators.ordinal import row_ordinal
 from tallyline.plans import DEFAULT_END, DEFAULT_START
 from tallyline.plans.store import store_lines
@@ -54,7 +54,9 @@ def open_cancelled_rows(lines: DataFrame, orders: DataFrame, items: DataFrame,
     store_start, store_end = (start, end) if store_dates else (None, None)
     store = store_lines(orders, items, store_start, store_end, forgiving_status).select(
         "order_id", "sku", "qty_refunded")
-    paired = reconcile_join(warehouse, store, ("order_id", "sku"))
+    # The store side is a window's cancelled lines: broadcast it when its
+    # counted size allows, so the warehouse lines are never shuffled for it.
+    paired = reconcile_join(warehouse, checked_broadcast(store), ("order_id", "sku"))
     return paired.select(*RECONCILE_COLUMNS[1:])
 
 
