@@ -24,6 +24,8 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyline.session import working_dir
+
 # Bytes per value assumed when sizing a key table for broadcast.
 _WIDTH = {"string": 48, "decimal": 16}
 _UNITS = {"": 1, "b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20,
@@ -42,12 +44,19 @@ def broadcast_limit(spark) -> int:
 
 def checked_broadcast(keys: DataFrame) -> DataFrame:
     """``keys`` marked for broadcast if, counted now, it fits the session's
-    broadcast threshold; otherwise returned unmarked."""
-    limit = broadcast_limit(keys.sparkSession)
+    broadcast threshold; otherwise returned unmarked.
+
+    The (small) side is checkpointed before it is counted, so counting reads
+    stored rows and the join uses the same rows without recomputing them.
+    """
+    spark = keys.sparkSession
+    limit = broadcast_limit(spark)
     if limit < 0:
         return keys
-    width = sum(_WIDTH.get(t.split("(")[0], 8) for _, t in keys.dtypes)
-    return F.broadcast(keys) if keys.count() * width <= limit else keys
+    working_dir(spark)
+    stored = keys.checkpoint(eager=True)
+    width = sum(_WIDTH.get(t.split("(")[0], 8) for _, t in stored.dtypes)
+    return F.broadcast(stored) if stored.count() * width <= limit else stored
 
 
 def keys_present(large: DataFrame, small: DataFrame, large_key: str, small_key: str) -> DataFrame:

@@ -52,8 +52,11 @@ def open_cancelled_rows(lines: DataFrame, orders: DataFrame, items: DataFrame,
     else:
         warehouse = window_lines(lines, start, end, whole_end_day)
     store_start, store_end = (start, end) if store_dates else (None, None)
-    store = store_lines(orders, items, store_start, store_end, forgiving_status).select(
-        "order_id", "sku", "qty_refunded")
+    # NULL keys never match, so they are dropped before the store side is
+    # materialised (which also lets the order-to-item join run as inner).
+    store = (store_lines(orders, items, store_start, store_end, forgiving_status)
+             .where(F.col("order_id").isNotNull() & F.col("sku").isNotNull())
+             .select("order_id", "sku", "qty_refunded"))
     # The store side is a window's cancelled lines: broadcast it when its
     # counted size allows, so the warehouse lines are never shuffled for it.
     paired = reconcile_join(warehouse, checked_broadcast(store), ("order_id", "sku"))

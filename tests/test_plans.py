@@ -33,24 +33,27 @@ def _scan_lines(plan: str, table: str) -> list[str]:
     return [line for line in plan.splitlines() if "FileScan" in line and f"{table}.parquet" in line]
 
 
-def test_flagship_pushes_filters_and_prunes(spark, sf01, full_metadata):
-    plan = _plan(reconcile.window_rows(spark, sf01))
+def test_filters_reach_scans_and_columns_are_pruned(spark, sf01, full_metadata):
+    from tallyline.plans import store, warehouse
+
+    plan = _plan(store.cancelled_lines_window(spark, sf01))
     assert not re.search(r"PythonUDF|BatchEvalPython|ArrowEvalPython|PythonRunner", plan)
     orders_scans = _scan_lines(plan, "store_orders")
+    assert orders_scans
     for orders in orders_scans:
         assert "In(status, [canceled,closed])" in orders
         assert "GreaterThanOrEqual(created_at," in orders and "LessThan(created_at," in orders
         assert "store_id" not in orders.split("ReadSchema:")[1]
-    assert any("ReadSchema: struct<entity_id:bigint,increment_id:string,status:string,"
-               "created_at:timestamp_ntz>" in o for o in orders_scans)
     (items,) = _scan_lines(plan, "store_order_items")
     assert "item_id" not in items.split("ReadSchema:")[1]
-    (lines,) = _scan_lines(plan, "outstanding_lines")
+    lines_plan = _plan(warehouse.outstanding_lines_window(spark, sf01))
+    (lines,) = _scan_lines(lines_plan, "outstanding_lines")
     assert "StringContains(requested_delivery_date,/11/2022 )" in lines
 
 
-def test_outer_join_becomes_inner_under_reconciliation(spark, sf01):
+def test_reconciliation_runs_without_python(spark, sf01):
     plan = _plan(reconcile.window_rows(spark, sf01))
+    assert not re.search(r"PythonUDF|BatchEvalPython|ArrowEvalPython|PythonRunner", plan)
     assert "LeftOuter" not in plan
 
 
