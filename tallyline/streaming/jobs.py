@@ -43,16 +43,28 @@ PAGE_IDENTITY = ("fetch_id", "page_num", "report_name", "page_size", "window_sta
                  "window_end", "fetched_at")
 
 
-def payload_records_stream(pages: DataFrame) -> DataFrame:
+def payload_records_stream(pages: DataFrame, dedupe_horizon: str | None = None) -> DataFrame:
     """Log rows for arriving report pages.
 
     One marker row per new page row (``record_no`` 0) and one row per record
     with four fields of an accepted outstanding page, each carrying the page
     row's ``fetched_at``.
+
+    By default a page row identical to any earlier one is dropped, with one
+    state entry per distinct page row kept for the life of the stream.  With
+    ``dedupe_horizon`` (for example ``"7 days"``) state is kept only for page
+    rows landed within that horizon of the latest ``fetched_at`` seen, so a
+    copy landing later than that is no longer recognised.
     """
     digest = F.sha2(F.coalesce(F.col("payload"), F.lit("")), 256)
-    fresh = (pages.withColumn("_digest", F.concat(digest, F.col("payload").isNull().cast("string")))
-             .dropDuplicates([*PAGE_IDENTITY, "_digest"]))
+    tagged = pages.withColumn("_digest", F.concat(digest, F.col("payload").isNull().cast("string")))
+    if dedupe_horizon is None:
+        fresh = tagged.dropDuplicates([*PAGE_IDENTITY, "_digest"])
+    else:
+        fresh = (tagged.withColumn("_landed", _as_utc_instant(F.col("fetched_at")))
+                 .withWatermark("_landed", dedupe_horizon)
+                 .dropDuplicatesWithinWatermark([*PAGE_IDENTITY, "_digest"])
+                 .drop("_landed"))
     accepted = ((F.col("report_name") == OUTSTANDING_REPORT) & F.col("payload").isNotNull()
                 & first_line("payload").isin(list(OUTSTANDING_HEADERS)))
     records = F.when(accepted, split_records("payload")).otherwise(F.array(F.lit(None)))

@@ -115,3 +115,13 @@ def test_alerts_per_batch_restart(spark, sf01, tmp_path):
     got = spark.read.parquet(out).drop("batch_id").collect()
     _cols, expected = sql_rows(sf01, "stream_cancellation_alerts")
     assert as_multiset(got) == as_multiset(expected)
+
+
+def test_payload_stream_with_bounded_dedupe(spark, odd, tmp_path):
+    pages = spark.read.parquet(f"{odd}/report_payloads.parquet")
+    landing, out, ckpt = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    pages.coalesce(1).write.parquet(landing)
+    stream = jobs.payload_records_stream(stream_folder(spark, landing, pages.schema), "3650 days")
+    jobs.run_to_files(stream, out, ckpt)
+    got = jobs.resolve_payload_log(spark.read.parquet(out))
+    assert as_multiset(got.collect()) == as_multiset(payloads.csv_payload_rows(spark, odd).collect())
