@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyline.functions.csvtext import unquote_field
+from tallyline.functions.csvtext import first_line, unquote_field
 from tallyline.functions.dates import parse_report_ts, parse_window
 from tallyline.functions.keys import is_blank
 from tallyline.operators.filters import report_text_months, timestamp_window
@@ -165,3 +165,14 @@ def export_page_mismatches(spark: SparkSession, data_dir: str, start_date=DEFAUL
     keys = [F.when(F.col("e.export_lines").isNotNull(), F.col(f"e.{c}"))
             .otherwise(F.col(f"p.{c}")).alias(c) for c in cols]
     return both.select(*keys, *counts).where(F.col("export_lines") != F.col("page_lines"))
+
+
+def quarantined_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed pages set aside instead of read, with why and what they start
+    with (the error text, HTML or foreign header an operator needs to see).
+    Pages that are only empty after their header are reported too."""
+    payloads = tables.report_payloads(spark, data_dir)
+    verdicts = page_verdicts(payloads).where(F.col("verdict") != "ok")
+    heads = payloads.groupBy(*PAGE_KEY).agg(F.max(first_line("payload")).alias("first_line"))
+    return verdicts.join(heads, list(PAGE_KEY)).select(
+        *PAGE_KEY, "report_name", "verdict", "copies", "first_line")

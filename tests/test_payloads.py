@@ -175,3 +175,18 @@ def test_export_page_mismatches(spark, data_dir):
                         if export[k] != pages[k]})
     got = as_multiset(P.export_page_mismatches(spark, data_dir).collect())
     assert got == expected
+
+
+def test_quarantined_pages(spark, data_dir):
+    rows = landed(data_dir)
+    heads = {}
+    for r in rows:
+        if r[7] is not None:
+            line = R.first_line(r[7])
+            key = (r[0], r[2])
+            heads[key] = max(heads.get(key, line), line)
+    expected = Counter()
+    for (fid, pno, name, verdict, _n, copies) in R.page_check(rows):
+        if verdict != "ok":
+            expected[(fid, pno, name, verdict, copies, heads.get((fid, pno)))] += 1
+    assert as_multiset(P.quarantined_pages(spark, data_dir).collect()) == expected
