@@ -112,24 +112,32 @@ def page_verdicts(payloads: DataFrame) -> DataFrame:
     verdict is the first of: ``conflict`` (the page landed with different
     contents), ``null`` (no payload), ``foreign`` (not one of the known
     headers: an error message, HTML, another report), ``header_only``, ``ok``.
+
+    Copies are collapsed first; each distinct content is then reduced to its
+    header and record count, so only those small values -- not the page
+    text -- travel to the per-page step.
     """
     variants = payloads.groupBy(*payloads.columns).agg(F.count(F.lit(1)).alias("_n"))
-    per_page = variants.groupBy(*PAGE_KEY).agg(
+    summarised = variants.select(
+        *PAGE_KEY, "report_name", "_n",
+        F.col("payload").isNull().alias("_null"),
+        first_line("payload").alias("_header"),
+        (F.size(split_records("payload")) - 1).cast("bigint").alias("_records"))
+    per_page = summarised.groupBy(*PAGE_KEY).agg(
         F.sum("_n").cast("int").alias("copies"),
         F.count(F.lit(1)).alias("_variants"),
         F.first("report_name").alias("report_name"),
-        F.first("payload").alias("payload"),
-    )
-    header = first_line("payload")
-    known = header.isin([*OUTSTANDING_HEADERS, DESPATCHED_HEADER])
-    records = (F.size(split_records("payload")) - 1).cast("bigint")
+        F.first("_null").alias("_null"),
+        F.first("_header").alias("_header"),
+        F.first("_records").alias("_records"))
+    known = F.col("_header").isin([*OUTSTANDING_HEADERS, DESPATCHED_HEADER])
     verdict = (F.when(F.col("_variants") > 1, "conflict")
-               .when(F.col("payload").isNull(), "null")
+               .when(F.col("_null"), "null")
                .when(~known, "foreign")
-               .when(records == 0, "header_only")
+               .when(F.col("_records") == 0, "header_only")
                .otherwise("ok"))
     return (per_page.withColumn("verdict", verdict)
             .select(*PAGE_KEY, "report_name", "verdict",
-                    F.when(F.col("verdict") == "ok", records).otherwise(F.lit(0)).cast("bigint")
-                    .alias("records"),
+                    F.when(F.col("verdict") == "ok", F.col("_records")).otherwise(F.lit(0))
+                    .cast("bigint").alias("records"),
                     "copies"))
