@@ -176,3 +176,35 @@ def quarantined_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     heads = payloads.groupBy(*PAGE_KEY).agg(F.max(first_line("payload")).alias("first_line"))
     return verdicts.join(heads, list(PAGE_KEY)).select(
         *PAGE_KEY, "report_name", "verdict", "copies", "first_line")
+
+
+def payload_fetch_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completeness of every landed report request, as a client paging
+    through the report would see it: pages must run from 1 without gaps, and
+    a paged request is only known to be complete when its last page is short
+    (fewer records than the page size).
+
+    Columns: fetch_id, report_name, page_size, pages (distinct pages landed),
+    last_page, missing_pages (gaps below last_page), last_page_records (NULL
+    when the last page is not usable CSV), complete.
+    """
+    payloads = tables.report_payloads(spark, data_dir)
+    verdicts = page_verdicts(payloads)
+    per_fetch = payloads.groupBy("fetch_id").agg(
+        F.min("report_name").alias("report_name"),
+        F.min("page_size").alias("page_size"),
+        F.count_distinct("page_num").cast("int").alias("pages"),
+        F.max("page_num").alias("last_page"))
+    last = verdicts.select(
+        "fetch_id", F.col("page_num").alias("last_page"),
+        F.when(F.col("verdict").isin("ok", "header_only"), F.col("records"))
+        .cast("bigint").alias("last_page_records"))
+    joined = per_fetch.join(last, ["fetch_id", "last_page"], "left")
+    missing = (F.col("last_page") - F.col("pages")).cast("int")
+    short = F.when(F.col("page_size") == 0, F.col("last_page") == 1).otherwise(
+        F.col("last_page_records") < F.col("page_size"))
+    return joined.select(
+        "fetch_id", "report_name", "page_size", "pages", "last_page",
+        missing.alias("missing_pages"), "last_page_records",
+        F.coalesce((missing == 0) & F.col("last_page_records").isNotNull() & short,
+                   F.lit(False)).alias("complete"))

@@ -190,3 +190,24 @@ def test_quarantined_pages(spark, data_dir):
         if verdict != "ok":
             expected[(fid, pno, name, verdict, copies, heads.get((fid, pno)))] += 1
     assert as_multiset(P.quarantined_pages(spark, data_dir).collect()) == expected
+
+
+def test_fetch_gaps(spark, data_dir):
+    rows = landed(data_dir)
+    checks = {(fid, pno): (verdict, n) for (fid, pno, _name, verdict, n, _c) in R.page_check(rows)}
+    fetches = defaultdict(list)
+    for r in rows:
+        fetches[r[0]].append(r)
+    expected = Counter()
+    for fid, rs in fetches.items():
+        pages = {r[2] for r in rs}
+        last = max(pages)
+        size = min(r[3] for r in rs)
+        verdict, n = checks[(fid, last)]
+        last_records = n if verdict in ("ok", "header_only") else None
+        short = (last == 1) if size == 0 else (last_records is not None and last_records < size)
+        missing = last - len(pages)
+        complete = missing == 0 and last_records is not None and short
+        expected[(fid, min(r[1] for r in rs), size, len(pages), last, missing, last_records,
+                  complete)] += 1
+    assert as_multiset(P.payload_fetch_gaps(spark, data_dir).collect()) == expected
