@@ -158,3 +158,22 @@ def test_clock_change_hour_survives_publication(spark, tmp_path):
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert "2021-03-28 01:30:00" in text
     assert "".join(r.record + "\n" for r in records) == text
+
+
+def test_delta_against_previous_publication(spark, tmp_path):
+    from tallyline.plans.publication import reconciliation_delta
+
+    _text, manifest = published_text(spark, tmp_path)
+    previous = str(tmp_path / manifest["csv_name"])
+    # Made-up change: order 1002 is reopened, and a new cancelled line appears.
+    orders = [(a, b, c, "processing" if b == "1002" else d, e) for a, b, c, d, e in ORDERS]
+    orders += [(7, "1007", 1, "canceled", dt.datetime(2021, 3, 5, 8))]
+    items = ITEMS + [(10, 7, "A1", "4.0000")]
+    lines, o, i = frames(spark, orders=orders, items=items)
+    rows = number_rows(open_cancelled_rows(lines, o, i, START, END))
+    got = sorted((r.order_id, r.sku, r.qty_refunded, r.before, r.now)
+                 for r in reconciliation_delta(spark, rows, previous).collect())
+    assert got == [("1002", "C3", 1, 2, 0), ("1002", "C3", 3, 2, 0), ("1007", "A1", 4, 0, 1)]
+    unchanged = reconciliation_delta(spark, number_rows(open_cancelled_rows(*frames(spark), START, END)),
+                                     previous)
+    assert unchanged.count() == 0
