@@ -80,7 +80,7 @@ class NeighbourVotes:
         values, vectors = np.linalg.eigh((rows @ rows.T).astype(np.float64))
         lead = np.argsort(-values)[:DIMENSIONS]
         lead = lead[values[lead] > 1e-6]
-        self.axes = (rows.T @ (vectors[:, lead] / np.sqrt(values[lead]))).astype(np.float32)
+        self.axes = rows.T @ (vectors[:, lead] / np.sqrt(values[lead])).astype(np.float32)
         self.labels = labels
         self.vectors = self._unit(rows @ self.axes)
         # Classes are sampled evenly; votes count as if they had been drawn from all.
