@@ -18,9 +18,11 @@ from __future__ import annotations
 import base64
 import os
 from heapq import heappop, heappush
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField
@@ -32,6 +34,8 @@ from tallyline.sources.tables import read_table
 DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"
 #: Bytes beyond which a word is merged alone.
 LONG_WORD = 128
+#: Words whose ids a worker remembers before it starts anew.
+KNOWN_WORDS = 600_000
 _NONE = np.iinfo(np.int64).max
 
 
@@ -52,6 +56,7 @@ class Merges:
         self.pairs = np.array(sorted(pairs), np.int64)
         self.results = np.array([pairs[p] for p in self.pairs.tolist()], np.int64)
         self.by_pair = pairs
+        self.forget()
         self.unsafe = unsafe
         self.first = np.array([self.ids[bytes([b])] for b in range(256)], np.int64)
         self.split = compiled_split().findall
@@ -148,25 +153,44 @@ class Merges:
         merge_symbols(symbols, self.by_pair, range(self.size), self.size)
         return [s for s in symbols if s >= 0]
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Token ids of each text."""
-        index = TokenIndex()
-        numbered = [index.numbers(self.split(t)) for t in texts]
-        words = [w.encode("utf-8", "surrogatepass") for w in index]
+    def learn(self, words: list[str]) -> None:
+        """Work out the ids of words that were not seen before."""
+        parts = [w.encode("utf-8", "surrogatepass") for w in words]
         # A word that is a token itself is that token, whichever merges lead to it.
         alone = {n: [self.ids[w]] if w in self.ids else self.merge_long(w)
-                 for n, w in enumerate(words) if w in self.ids or len(w) > LONG_WORD}
-        merged, lengths = self.replay([b"" if n in alone else w for n, w in enumerate(words)])
+                 for n, w in enumerate(parts) if w in self.ids or len(w) > LONG_WORD}
+        merged, lengths = self.replay([b"" if n in alone else w for n, w in enumerate(parts)])
         bulk = lengths > 0
         lengths[list(alone)] = [len(i) for i in alone.values()]
         starts = np.cumsum(lengths) - lengths
         ids = np.empty(int(lengths.sum()), np.int32)
         ids[spread(starts[bulk], lengths[bulk])] = merged
         ids[spread(starts[~bulk], lengths[~bulk])] = [i for part in alone.values() for i in part]
-        return [ids[spread(starts[t], lengths[t])] for t in numbered]
-
-    def decode(self, ids: np.ndarray) -> bytes:
-        return self.bytes[spread(self.starts[ids], self.lengths[ids])].tobytes()
+        self.word_starts = np.concatenate([self.word_starts, starts + len(self.word_ids)])
+        self.word_lengths = np.concatenate([self.word_lengths, lengths])
+        self.word_ids = np.concatenate([self.word_ids, ids])
+
+    def forget(self) -> None:
+        self.index = TokenIndex()
+        self.word_starts, self.word_lengths = np.empty(0, np.int64), np.empty(0, np.int64)
+        self.word_ids = np.empty(0, np.int32)
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all texts, one after the other, and each text's number of ids."""
+        if len(self.index) > KNOWN_WORDS:
+            self.forget()
+        known = len(self.index)
+        numbered = [self.index.numbers(self.split(t)) for t in texts]
+        self.learn(list(islice(self.index, known, None)))
+        ids = [self.word_ids[spread(self.word_starts[n], self.word_lengths[n])] for n in numbered]
+        return np.concatenate(ids or [self.word_ids[:0]]), np.array([len(i) for i in ids], np.int64)
+
+    def decode(self, ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
+        """The bytes of consecutive arrays of ids that have these lengths."""
+        data = self.bytes[spread(self.starts[ids], self.lengths[ids])]
+        ends = np.concatenate([[0], np.cumsum(self.lengths[ids])])
+        offsets = ends[np.concatenate([[0], np.cumsum(lengths)])].astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
 
 
 _LOADED: dict[str, Merges] = {}
@@ -197,10 +221,9 @@ def encode_texts(docs: DataFrame, ranks: str | None = None, text: str = "text",
     load = _merges(docs, ranks)
 
     def compute(texts: list) -> list:
-        ids = load().encode([t or "" for t in texts])
-        offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-        flat = np.concatenate(ids) if ids else np.empty(0, np.int32)
-        return [pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat, pa.int32()))]
+        ids, lengths = load().encode([t or "" for t in texts])
+        offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+        return [pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids))]
 
     return per_text(docs, compute, [StructField("ids", ArrayType(IntegerType()))], text, keep)
 
@@ -214,11 +237,12 @@ def decode_ids(encoded: DataFrame, ranks: str | None = None, ids: str = "ids",
     """
     load = _merges(encoded, ranks)
 
-    def compute(arrays: list) -> list:
-        merges = load()
-        return [[merges.decode(np.array(a or [], np.int64)) for a in arrays]]
+    def compute(arrays: pa.ListArray) -> list:
+        lengths = pc.fill_null(pc.list_value_length(arrays), 0).to_numpy(zero_copy_only=False)
+        return [load().decode(arrays.flatten().to_numpy(zero_copy_only=False), lengths)]
 
-    return per_text(encoded, compute, [StructField("decoded", BinaryType())], ids, keep)
+    return per_text(encoded, compute, [StructField("decoded", BinaryType())], ids, keep,
+                    read=lambda arrays: arrays, most=1 << 20)
 
 
 def ids_text(ids: Column) -> Column:

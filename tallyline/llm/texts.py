@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -20,13 +21,38 @@ SPACES = "\t\n\x0b\x0c\r "
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+#: Bytes of text that are worked on at a time, to bound a Python worker's memory.
+CHUNK_BYTES = 8 << 20
+
+
+def chunks(batch: pa.RecordBatch, column: int, most: int) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch whose values in ``column`` add up to about ``most``
+    bytes, or list entries; a longer value is a slice of its own."""
+    values = batch.column(column)
+    kind = values.type
+    if pa.types.is_string(kind) or pa.types.is_binary(kind):
+        sizes = pc.binary_length(values)
+    elif pa.types.is_list(kind):
+        sizes = pc.list_value_length(values)
+    else:
+        yield batch
+        return
+    sizes = pc.fill_null(sizes, 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    group = np.cumsum(sizes) // most
+    cuts = [0, *(np.flatnonzero(group[1:] != group[:-1]) + 1).tolist(), len(sizes)]
+    for begin, end in zip(cuts, cuts[1:]):
+        yield batch.slice(begin, end - begin)
+
+
 def per_text(docs: DataFrame, compute: Callable[[list], list], fields: list[StructField],
-             text: str = "text", keep: list[str] | None = None) -> DataFrame:
+             text: str = "text", keep: list[str] | None = None,
+             read: Callable = pa.Array.to_pylist, most: int = CHUNK_BYTES) -> DataFrame:
     """``docs`` with new columns that ``compute`` derives from each text.
 
-    ``compute`` takes the values of one Arrow batch and returns one sequence or
-    Arrow array per field.  ``keep`` names the input columns to return (all by
-    default); one that is named like a new field gives way to it.
+    ``compute`` takes the values of some rows, as ``read`` makes them from an
+    Arrow array, and returns one sequence or Arrow array per field.  It gets
+    about ``most`` bytes at a time.  ``keep`` names the input columns to return
+    (all by default); one that is named like a new field gives way to it.
     """
     ship_package(docs.sparkSession)
     made = {f.name for f in fields}
@@ -36,8 +62,8 @@ def per_text(docs: DataFrame, compute: Callable[[list], list], fields: list[Stru
     names = kept + [f.name for f in fields]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values = compute(batch.column(len(kept)).to_pylist())
+        for batch in (part for whole in batches for part in chunks(whole, len(kept), most)):
+            values = compute(read(batch.column(len(kept))))
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:-1],
                  *(v if isinstance(v, pa.Array) else pa.array(v, t) for v, t in zip(values, types))],
