@@ -14,12 +14,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One field: an optional quoted part (doubled quotes inside), then any
-# unquoted run.  Possessive quantifiers keep matching linear on long pages.
-FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\r\n]*+'
+# unquoted run, in which a carriage return without a line feed is a plain
+# character.  Possessive quantifiers keep matching linear on long pages.
+FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 
-# One record: starts on a character that is not a line end, then fields
-# separated by commas.  Line ends inside quotes belong to the field.
-RECORD = r"(?=[^\r\n])" + FIELD + r"(?:," + FIELD + r")*+"
+# One record and its line end, as group 1 and the rest: fields separated by
+# commas.  Line ends inside quotes belong to the field; a blank line is a record
+# with one empty field.
+RECORD = r"(?!\z)(" + FIELD + r"(?:," + FIELD + r")*+)(?:\r?\n|\z)"
 
 # A field after its comma.  Fields are matched on a record with one comma
 # put in front, so every match holds at least its comma and an empty first
@@ -27,7 +29,7 @@ RECORD = r"(?=[^\r\n])" + FIELD + r"(?:," + FIELD + r")*+"
 _FIELD_AFTER_COMMA = r",(" + FIELD + r")"
 
 # A quoted field: its quoted body and whatever follows the closing quote.
-_QUOTED = r'^"((?:[^"]|"")*)"(.*)$'
+_QUOTED = r'(?s)^"((?:[^"]++|"")*+)"(.*)$'
 
 
 def first_line(text: Column | str) -> Column:
@@ -39,7 +41,7 @@ def first_line(text: Column | str) -> Column:
 def split_records(text: Column | str) -> Column:
     """Array of the CSV records of a document, header included, line ends removed."""
     text = F.col(text) if isinstance(text, str) else text
-    return F.regexp_extract_all(text, F.lit(RECORD), 0)
+    return F.regexp_extract_all(text, F.lit(RECORD), 1)
 
 
 def split_fields(record: Column | str) -> Column:

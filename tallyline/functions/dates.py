@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 REPORT_TS_PATTERN = r"^'(\d{1,2})/(\d{1,2})/((?!0000)\d{4}) (\d{1,2}):(\d{1,2}):(\d{1,2})'#$"
 
 # Whole-text shape of a run argument: YYYY-MM-DD, nothing around it.
-ISO_DATE_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})$"
+ISO_DATE_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})\z"
 
 _ISO_DATE_RE = re.compile(r"\d{4}-\d{2}-\d{2}")
 

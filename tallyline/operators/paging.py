@@ -24,16 +24,24 @@ def report_sort(df: DataFrame, order_by: list[Column | str]) -> DataFrame:
     return df.orderBy(*[F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order_by])
 
 
+def total_order(df: DataFrame, order_by: list[Column | str]) -> list[Column]:
+    """``order_by`` with the remaining columns as tie-breaks, as in
+    :func:`row_ordinal`, so that only identical rows are equal."""
+    named = {c for c in order_by if isinstance(c, str)}
+    keys = [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order_by]
+    return keys + [F.col(c).asc_nulls_first() for c in df.columns if c not in named]
+
+
 def top_k(df: DataFrame, order_by: list[Column | str], k: int, rank: str = "rank") -> DataFrame:
     """The first ``k`` rows in ``order_by`` with their 1-based ``rank``.
 
-    The limit is the feature: each task keeps at most ``k`` rows.
+    The limit is the feature; it is page 1 of ``k`` rows, at any ``k``.
     """
     if k < 0:
         raise ValueError("k must be >= 0")
-    keys = [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order_by]
-    head = df.orderBy(*keys).limit(k)
-    return head.withColumn(rank, F.row_number().over(Window.orderBy(*keys)).cast("int"))
+    head = report_page(df, order_by, 1, k, position=rank) if k else (
+        df.limit(0).withColumn(rank, F.lit(0)))
+    return head.withColumn(rank, (F.col(rank) + 1).cast("int"))
 
 
 def report_page(df: DataFrame, order_by: list[Column | str], page_num: int = 1,
@@ -48,7 +56,7 @@ def report_page(df: DataFrame, order_by: list[Column | str], page_num: int = 1,
         return row_ordinal(df, order_by, name=position)
     lo, hi = (page_num - 1) * page_size, page_num * page_size
     if hi <= SHALLOW_PAGE_ROWS:
-        keys = [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order_by]
+        keys = total_order(df, order_by)
         head = df.orderBy(*keys).offset(lo).limit(page_size)
         return head.withColumn(
             position, F.row_number().over(Window.orderBy(*keys)) - 1 + F.lit(lo).cast("bigint"))

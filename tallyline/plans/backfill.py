@@ -134,6 +134,7 @@ def publish_backfill(spark: SparkSession, data_dir: str, output_uri: str,
     pending = [(r["window_id"], r["csv_name"]) for r in plan if r["window_id"] not in done]
     if not pending:
         return []
+    windows = windows.where(F.col("window_id").isin([window_id for window_id, _ in pending]))
     staged_at = scratch_path(spark, "backfill")
     number_rows(backfill_rows(lines, orders, items, windows), group_by=("window_id",)) \
         .write.partitionBy("window_id").parquet(staged_at)

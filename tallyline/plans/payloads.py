@@ -84,8 +84,8 @@ def lines_from_payloads(payloads: DataFrame, start=None, end=None) -> DataFrame:
     are dropped before their fields are split (a date's ``/m/yyyy `` text is
     never broken by CSV quoting), so only candidate records are parsed.
     """
-    report = distinct_pages(payloads.where(F.col("report_name") == OUTSTANDING_REPORT))
-    pages = accepted_pages(latest_fetches(report))
+    report = latest_fetches(payloads.where(F.col("report_name") == OUTSTANDING_REPORT))
+    pages = accepted_pages(distinct_pages(report))
     records = page_records(pages)
     if start is not None:
         records = records.where(report_text_months("record", start, end))
@@ -102,18 +102,22 @@ def open_cancelled_lines_from_payloads(spark: SparkSession, data_dir: str,
     return number_rows(rows)
 
 
+def despatch_records(payloads: DataFrame) -> DataFrame:
+    """Records of the latest despatch fetch of each window, still quoted."""
+    report = latest_fetches(payloads.where(F.col("report_name") == DESPATCHED_REPORT))
+    return page_records(accepted_pages(distinct_pages(report), DESPATCHED_REPORT, (DESPATCHED_HEADER,)))
+
+
 def despatched_lines(payloads: DataFrame, start, end) -> DataFrame:
     """Despatched lines of the latest despatch fetch of each window, with a
     valid despatch instant in ``[start 00:00:00, end 00:00:00]`` and a
     quantity of decimal digits: order_id, sku, despatched_ts, qty_despatched."""
-    report = distinct_pages(payloads.where(F.col("report_name") == DESPATCHED_REPORT))
-    pages = accepted_pages(latest_fetches(report), DESPATCHED_REPORT, (DESPATCHED_HEADER,))
-    records = page_records(pages).where(report_text_months("record", start, end))
+    records = despatch_records(payloads).where(report_text_months("record", start, end))
     return (record_columns(records, DESPATCHED_FIELDS)
             .select(F.col("sales_order_no").alias("order_id"), F.col("item_code").alias("sku"),
                     parse_report_ts("despatch_date").alias("despatched_ts"), "qty_despatched")
             .where(timestamp_window("despatched_ts", start, end)
-                   & F.col("qty_despatched").rlike(r"^[0-9]+$"))
+                   & F.col("qty_despatched").rlike(r"^[0-9]+\z"))
             .withColumn("qty_despatched", F.col("qty_despatched").try_cast("bigint")))
 
 
@@ -208,3 +212,26 @@ def payload_fetch_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
         missing.alias("missing_pages"), "last_page_records",
         F.coalesce((missing == 0) & F.col("last_page_records").isNotNull() & short,
                    F.lit(False)).alias("complete"))
+
+
+def backlog_from_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current backlog from the latest fetch of every report window, with the
+    columns of the flat export.
+
+    Neighbouring windows share a moment and so can hold the same line; each
+    distinct line appears as often as in the one fetch that holds it most often.
+    A line break inside a field counts and comes out as ``\\n``.
+    """
+    report = latest_fetches(tables.report_payloads(spark, data_dir).where(
+        F.col("report_name") == OUTSTANDING_REPORT))
+    lines = record_columns(page_records(accepted_pages(distinct_pages(report))))
+    lines = lines.select("fetch_id", *[F.replace(F.col(c), F.lit("\r\n"), F.lit("\n")).alias(c)
+                                       for c in OUTSTANDING_FIELDS])
+    held = lines.groupBy("fetch_id", *OUTSTANDING_FIELDS).agg(F.count(F.lit(1)).alias("n"))
+    most = held.groupBy(*OUTSTANDING_FIELDS).agg(F.max("n").alias("n"))
+    return most.select(*OUTSTANDING_FIELDS, F.explode(F.sequence(F.lit(1), F.col("n"))).alias("_copy")).drop("_copy")
+
+
+def write_backlog(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Write the backlog as a table that can stand in for ``outstanding_lines``."""
+    backlog_from_reports(spark, data_dir).write.mode("overwrite").parquet(path)

@@ -10,7 +10,7 @@ from tallyline.functions.dates import parse_window
 from tallyline.operators.ordinal import row_ordinal
 from tallyline.operators.paging import page_numbers, report_scan, top_k
 from tallyline.plans import DEFAULT_END, DEFAULT_START
-from tallyline.plans.warehouse import DUE_ORDER, due_lines
+from tallyline.plans.warehouse import DUE_ORDER, EXPORT_COLUMNS, due_lines, with_requested_ts
 from tallyline.sources import tables
 
 REPORT_COLUMNS = ("sales_order_no", "requested_ts", "item_name", "item_code")
@@ -55,3 +55,28 @@ def page_through_report(spark: SparkSession, data_dir: str, start_date=DEFAULT_S
     numbered = row_ordinal(_due(spark, data_dir, start_date, end_date), list(DUE_ORDER),
                            name="position")
     return page_numbers(numbered, page_size).select("page_num", "position", *REPORT_COLUMNS)
+
+
+#: The standing request: furniture due in November 2022, newest first per product.
+STANDING_FILTER = ("startswith(item_code, 'FA-') and requested_delivery_date "
+                   "between timestamp_ntz'2022-11-01 00:00:00' and timestamp_ntz'2022-11-30 00:00:00'")
+STANDING_SORT = (("item_code", True), ("requested_delivery_date", False))
+
+
+def report_request(spark: SparkSession, data_dir: str, columns=EXPORT_COLUMNS, filters=STANDING_FILTER,
+                   sort=STANDING_SORT, page_num: int = 1, page_size: int = 0) -> DataFrame:
+    """Answer a request for ``columns`` of the outstanding report.
+
+    ``filters`` is a Column or SQL text, ``sort`` pairs of a column and whether
+    it ascends (NULL first; last when descending).  Both see the requested date
+    as an instant; the answer has its text.  Ties follow the report's columns,
+    so pages of one request are disjoint and complete.
+    """
+    text = {c: f"{c}_text" for c in EXPORT_COLUMNS}
+    lines = with_requested_ts(tables.outstanding_lines(spark, data_dir)).select(
+        *[F.col(c).alias(t) for c, t in text.items()],
+        *[F.col("requested_ts" if c == "requested_delivery_date" else c).alias(c) for c in EXPORT_COLUMNS])
+    order = [F.col(c).asc_nulls_first() if up else F.col(c).desc_nulls_last() for c, up in sort]
+    ties = [F.col(t).asc_nulls_first() for t in text.values()]
+    page = report_scan(lines, [text[c] for c in columns], filters, order + ties, page_num, page_size)
+    return page.select(F.col("position").cast("bigint"), *[F.col(text[c]).alias(c) for c in columns])

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.functions.csvtext import first_line, split_fields, split_records, unquote_field
+from tallyline.operators.joins import checked_broadcast
 
 OUTSTANDING_REPORT = "Outstanding sales orders"
 DESPATCHED_REPORT = "Despatched sales orders"
@@ -37,15 +38,16 @@ def distinct_pages(payloads: DataFrame) -> DataFrame:
     """Landed pages with exact duplicates removed.
 
     Should one (fetch_id, page_num) still carry different rows, only those
-    with its latest ``fetched_at`` count.  Copies are collapsed first, with
-    partial aggregation before the shuffle, so a page landed any number of
-    times reaches the per-page window as one row per distinct content.
+    with its latest ``fetched_at`` count.  Which pages landed more than once
+    is found from their keys; only those pages' texts are shuffled, after
+    partial aggregation has collapsed copies, and all others stay in place.
     """
-    distinct = payloads.dropDuplicates()
+    repeated = checked_broadcast(payloads.groupBy(*PAGE_KEY).agg(F.count(F.lit(1)).alias("_n"))
+                                 .where("_n > 1").select(*PAGE_KEY))
     latest = F.max("fetched_at").over(Window.partitionBy(*PAGE_KEY))
-    return (distinct.withColumn("_latest", latest)
-            .where(F.col("fetched_at") == F.col("_latest"))
-            .drop("_latest"))
+    several = (payloads.join(repeated, list(PAGE_KEY), "left_semi").dropDuplicates()
+               .withColumn("_latest", latest).where(F.col("fetched_at") == F.col("_latest")))
+    return payloads.join(repeated, list(PAGE_KEY), "left_anti").unionByName(several.drop("_latest"))
 
 
 def accepted_pages(payloads: DataFrame, report_name: str = OUTSTANDING_REPORT,
