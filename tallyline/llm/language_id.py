@@ -212,10 +212,10 @@ def identify_languages(docs: DataFrame, training: Column, keep: list[str]) -> Da
     training texts of its language (``ACCEPTED``) is not accepted, and its
     score sinks with the excess.  Every row gives one row, repeated rows too.
     """
-    marked = docs.select(*[docs[c] for c in keep], docs["text"].alias("text"),
+    marked = docs.select(*[docs[c] for c in keep], docs["text"].alias("_said"),
                          F.when(training, docs["lang"]).alias("_lang"))
-    models = train_language_models(marked.select(F.col("_lang").alias("lang"), "text"))
-    scored = score_languages(marked, models, keep=[*keep, "_lang"]).checkpoint()
+    models = train_language_models(marked.select(F.col("_lang").alias("lang"), F.col("_said").alias("text")))
+    scored = score_languages(marked, models, "_said", [*keep, "_lang"]).checkpoint()
     usual = (scored.where("_lang = lang_pred").groupBy("lang_pred")
              .agg(F.percentile_approx("cross_entropy", ACCEPTED, 1000).alias("_usual")))
     excess = F.greatest(F.lit(0.0), F.coalesce(F.col("cross_entropy") - F.col("_usual"), F.lit(0.0)))
