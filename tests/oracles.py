@@ -10,7 +10,8 @@ from pathlib import Path
 import duckdb
 
 PLANS = Path(__file__).resolve().parent.parent / "tallyline" / "plans"
-TABLES = ("store_orders", "store_order_items", "outstanding_lines", "report_payloads", "run_windows")
+TABLES = ("store_orders", "store_order_items", "outstanding_lines", "report_payloads", "run_windows",
+          "store_item_prices", "published_lines")
 
 
 def norm(v):

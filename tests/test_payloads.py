@@ -14,6 +14,7 @@ import pytest
 
 import brute_force as R
 from oracles import as_multiset, duckdb_connection, sql_rows
+from tallyline.sources.payloads import page_records, record_columns
 from tallyline.plans import payloads as P
 from tallyline.sources.payloads import csv_payload_rows as parse_pages
 
@@ -211,3 +212,14 @@ def test_fetch_gaps(spark, data_dir):
         expected[(fid, min(r[1] for r in rs), size, len(pages), last, missing, last_records,
                   complete)] += 1
     assert as_multiset(P.payload_fetch_gaps(spark, data_dir).collect()) == expected
+
+
+def test_long_fields_lone_returns_and_blank_lines(spark):
+    """A page made up of fields that are valid but rare."""
+    name = 'x"' * 50_000
+    quoted = name.replace('"', '""')
+    page = f'h\na,b,"{quoted}",d\n\ne\rf,g,,h\r\ni,j,"k\r\nl",m'
+    df = spark.createDataFrame([(1, 1, page)], "fetch_id int, page_num int, payload string")
+    rows = record_columns(page_records(df)).orderBy("record_no").collect()
+    assert [tuple(r)[2:] for r in rows] == [
+        (1, "a", "b", name, "d"), (3, "e\rf", "g", None, "h"), (4, "i", "j", "k\r\nl", "m")]

@@ -8,10 +8,12 @@ import json
 import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from oracles import as_multiset
 from tallyline.plans import backfill, publication, reconcile
+from tallyline.sinks.publish import publish_report
 from tallyline.sources.csv_files import EXPORT_HEADER, csv_scan
 
 
@@ -116,3 +118,12 @@ def test_run_from_landed_pages(spark, sf01, tmp_path):
     assert manifest["output_length"] == expected.count()
     read = csv_scan(spark, str(tmp_path / manifest["csv_name"]))
     assert read.count() == manifest["output_length"]
+
+
+def test_failed_rerun_leaves_no_manifest_record(spark, tmp_path):
+    day, rows = dt.date(2022, 11, 1), spark.createDataFrame([(0, "a")], "row_index bigint, order_id string")
+    publish_report(spark, rows, str(tmp_path), day, day)
+    broken = rows.withColumn("order_id", F.raise_error(F.lit("stopped")).cast("string"))
+    with pytest.raises(Exception, match="stopped"):
+        publish_report(spark, broken, str(tmp_path), day, day)
+    assert not any(open(p).read() for p in glob.glob(str(tmp_path / "*.manifest.json" / "part-*")))

@@ -125,3 +125,11 @@ def test_payload_stream_with_bounded_dedupe(spark, odd, tmp_path):
     jobs.run_to_files(stream, out, ckpt)
     got = jobs.resolve_payload_log(spark.read.parquet(out))
     assert as_multiset(got.collect()) == as_multiset(payloads.csv_payload_rows(spark, odd).collect())
+
+
+def test_streams_read_tables_of_several_files(spark, sf001, tmp_path):
+    for name in ("outstanding_lines", "store_orders", "store_order_items", "report_payloads"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    for job in (streams.stream_payload_rows, streams.stream_daily_open_counts):
+        expected = as_multiset(job(spark, sf001).collect())
+        assert expected and as_multiset(job(spark, str(tmp_path)).collect()) == expected
