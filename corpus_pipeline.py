@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.llm.byte_bpe import decode_ids, encode_texts
+from tallyline.llm.byte_bpe import encode_texts
 from tallyline.llm.personal_data import find_personal_data, mask_spans
 from tallyline.llm.quality_classifier import THRESHOLD, score_quality, train_quality_classifier
 from tallyline.llm.simhash import near_duplicates
@@ -56,8 +56,10 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def encode_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every text, checked by decoding them again."""
-    encoded = decode_ids(encode_texts(docs.select(COLUMNS)))
-    exact = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
+    digest = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
+    encoded = encode_texts(docs.withColumn("digest", digest), keep=["doc_id", "lang", "source", "digest"],
+                           decoded=True)
+    exact = F.sha2("decoded", 256) == F.col("digest")
     return encoded.select("doc_id", "lang", "source", F.size("ids").cast("bigint").alias("n_tokens"),
                           "ids", exact.alias("decodes_exactly"))
 

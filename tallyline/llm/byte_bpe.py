@@ -210,9 +210,12 @@ def _merges(docs: DataFrame, ranks: str | None):
 
 
 def encode_texts(docs: DataFrame, ranks: str | None = None, text: str = "text",
-                 keep: list[str] | None = None) -> DataFrame:
+                 keep: list[str] | None = None, decoded: bool = False) -> DataFrame:
     """``docs`` with ``ids``, the token ids of every whole text.
 
+    With ``decoded`` the same pass also decodes the ids again and adds their
+    bytes in a column of that name, to prove that nothing was lost.
+
     ``ranks`` is the path of a rank file (base64 token, rank), by default
     ``byte_bpe_multi_50k.tiktoken`` in the folder TOKENIZER_DIR.  A NULL or
     empty text gives an empty array.  Every row gives one row, repeated rows
@@ -223,9 +226,11 @@ def encode_texts(docs: DataFrame, ranks: str | None = None, text: str = "text",
     def compute(texts: list) -> list:
         ids, lengths = load().encode([t or "" for t in texts])
         offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
-        return [pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids))]
+        lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids))
+        return [lists, load().decode(ids, lengths)] if decoded else [lists]
 
-    return per_text(docs, compute, [StructField("ids", ArrayType(IntegerType()))], text, keep)
+    fields = [StructField("ids", ArrayType(IntegerType())), StructField("decoded", BinaryType())]
+    return per_text(docs, compute, fields if decoded else fields[:1], text, keep)
 
 
 def decode_ids(encoded: DataFrame, ranks: str | None = None, ids: str = "ids",
@@ -252,8 +257,7 @@ def ids_text(ids: Column) -> Column:
 
 def document_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the bytes decoded from them."""
-    encoded = encode_texts(read_table(spark, data_dir, "documents"), keep=["doc_id"])
-    decoded = decode_ids(encoded)
-    return decoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+    encoded = encode_texts(read_table(spark, data_dir, "documents"), keep=["doc_id"], decoded=True)
+    return encoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
                           F.sha2(ids_text(F.col("ids")), 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -22,7 +22,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 
 #: Bytes of text that are worked on at a time, to bound a Python worker's memory.
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 4 << 20
 
 
 def chunks(batch: pa.RecordBatch, column: int, most: int) -> Iterator[pa.RecordBatch]:
@@ -57,19 +57,21 @@ def per_text(docs: DataFrame, compute: Callable[[list], list], fields: list[Stru
     ship_package(docs.sparkSession)
     made = {f.name for f in fields}
     kept = [c for c in (docs.columns if keep is None else keep) if c not in made]
-    source = docs.select(*[docs[c] for c in kept], docs[text].alias("_text"))
+    # A text that is returned as well is sent to Python once.
+    at = kept.index(text) if text in kept else len(kept)
+    source = docs.select(*[docs[c] for c in kept], *([] if text in kept else [docs[text].alias("_text")]))
     types = [to_arrow_type(f.dataType) for f in fields]
     names = kept + [f.name for f in fields]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in chunks(whole, len(kept), most)):
-            values = compute(read(batch.column(len(kept))))
+        for batch in (part for whole in batches for part in chunks(whole, at, most)):
+            values = compute(read(batch.column(at)))
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1],
+                [*batch.columns[:len(kept)],
                  *(v if isinstance(v, pa.Array) else pa.array(v, t) for v, t in zip(values, types))],
                 names=names)
 
-    return source.mapInArrow(run, StructType([*source.schema.fields[:-1], *fields]))
+    return source.mapInArrow(run, StructType([*source.schema.fields[:len(kept)], *fields]))
 
 
 def word_count(text):

@@ -54,12 +54,13 @@ def test_odd_rows(documents, odd_rows, library):
     counted = count_tokens(docs).collect()
     assert len(counted) == len(odd_rows)
     assert {r["n_bytes"] for r in counted if not r["text"]} == {0}
-    encoded = encode_texts(docs, keep=["doc_id", "text", "ids"])
-    assert encoded.columns == ["doc_id", "text", "ids"]  # the clashing column gives way
+    encoded = encode_texts(docs, keep=["doc_id", "text", "ids"], decoded=True).withColumnRenamed("decoded", "again")
+    assert encoded.columns == ["doc_id", "text", "ids", "again"]  # the clashing column gives way
     rows = decode_ids(encoded).withColumn("joined", ids_text(F.col("ids"))).collect()
     assert len(rows) == len(odd_rows)
     for r in rows:
         assert bytes(r["decoded"]) == (r["text"] or "").encode()
         assert r["ids"] == library.encode_ordinary(r["text"] or "")
+        assert bytes(r["again"]) == bytes(r["decoded"])
         assert r["joined"] == ",".join(map(str, r["ids"]))
     assert encode_texts(documents([])).count() == 0
