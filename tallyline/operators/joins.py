@@ -42,6 +42,13 @@ def broadcast_limit(spark) -> int:
     return -1 if value < 0 else value * _UNITS[match.group(2)]
 
 
+def materialised(df: DataFrame) -> DataFrame:
+    """``df`` computed once and stored in the shared working folder, for results
+    that a job uses several times."""
+    working_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def checked_broadcast(keys: DataFrame) -> DataFrame:
     """``keys`` marked for broadcast if, counted now, it fits the session's
     broadcast threshold; otherwise returned unmarked.
@@ -49,12 +56,10 @@ def checked_broadcast(keys: DataFrame) -> DataFrame:
     The (small) side is checkpointed before it is counted, so counting reads
     stored rows and the join uses the same rows without recomputing them.
     """
-    spark = keys.sparkSession
-    limit = broadcast_limit(spark)
+    limit = broadcast_limit(keys.sparkSession)
     if limit < 0:
         return keys
-    working_dir(spark)
-    stored = keys.checkpoint(eager=True)
+    stored = materialised(keys)
     width = sum(_WIDTH.get(t.split("(")[0], 8) for _, t in stored.dtypes)
     return F.broadcast(stored) if stored.count() * width <= limit else stored
 

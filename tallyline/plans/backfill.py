@@ -10,6 +10,7 @@ windows already published, so a stopped backfill resumes where it stopped.
 
 from __future__ import annotations
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
@@ -19,12 +20,14 @@ from pyspark.sql import functions as F
 from tallyline.functions.dates import derive_date, parse_iso_date_text, parse_report_ts
 from tallyline.functions.keys import REFUND_STATUSES, status_in
 from tallyline.functions.quantities import truncate_quantity
-from tallyline.operators.joins import checked_broadcast, left_join_items, reconcile_join
+from tallyline.operators.joins import checked_broadcast, left_join_items, materialised, reconcile_join
 from tallyline.plans.reconcile import RECONCILE_COLUMNS, number_rows
 from tallyline.session import scratch_path
 from tallyline.sinks.publish import REPORT_TITLE, manifest_name, publish_csv, write_manifest
 from tallyline.sources import tables
 
+log = logging.getLogger(__name__)
+
 
 def checked_windows(windows: DataFrame) -> DataFrame:
     """window_id, parsed start_date and end_date (NULL unless exactly
@@ -62,9 +65,11 @@ def backfill_rows(lines: DataFrame, orders: DataFrame, items: DataFrame,
     refund = refund.join(days.select("window_id", "day"), refund["created_day"] == days["day"]) \
         .select("window_id", "entity_id", "increment_id")
     item_cols = items.select(F.col("order_id").alias("_order_ref"), "sku", "qty_ordered")
-    store = (left_join_items(refund, item_cols, "entity_id", "_order_ref")
-             .select("window_id", F.col("increment_id").alias("order_id"), "sku",
-                     truncate_quantity("qty_ordered").alias("qty_refunded")))
+    store = materialised(
+        left_join_items(refund, item_cols, "entity_id", "_order_ref")
+        .where(F.col("increment_id").isNotNull() & F.col("sku").isNotNull())
+        .select("window_id", F.col("increment_id").alias("order_id"), "sku",
+                truncate_quantity("qty_ordered").alias("qty_refunded")))
     store_keys = checked_broadcast(store.select("order_id", "sku").distinct())
 
     typed = lines.select(F.col("sales_order_no").alias("order_id"),
@@ -123,15 +128,20 @@ def publish_backfill(spark: SparkSession, data_dir: str, output_uri: str,
     written from its own staged partition, ``parallel_windows`` windows at a
     time (concurrent Spark jobs), its manifest only after its report.  A
     window whose manifest exists is left as it is, so rerunning after a stop
-    completes only the missing windows.  Returns the manifests written.
+    completes only the missing windows.  Windows whose arguments are not valid
+    dates are logged as warnings.  Returns the manifests written.
     """
     base = output_uri.rstrip("/")
     lines, orders, items, windows = _inputs(spark, data_dir)
-    checked = checked_windows(windows).where(
-        F.col("start_date").isNotNull() & F.col("end_date").isNotNull())
-    plan = checked.select("window_id", _csv_name(title).alias("csv_name")).collect()
+    # The name is NULL where a date is.
+    plan = checked_windows(windows).select("window_id", _csv_name(title).alias("csv_name")).collect()
     done = _published_windows(spark, base)
-    pending = [(r["window_id"], r["csv_name"]) for r in plan if r["window_id"] not in done]
+    pending = []
+    for window_id, csv_name in plan:
+        if csv_name is None:
+            log.warning("window %s is skipped: its arguments are not valid dates", window_id)
+        elif window_id not in done:
+            pending.append((window_id, csv_name))
     if not pending:
         return []
     windows = windows.where(F.col("window_id").isin([window_id for window_id, _ in pending]))

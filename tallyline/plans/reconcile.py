@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.dates import derive_date, parse_report_ts, parse_window
 from tallyline.functions.keys import normal_order_number, normal_sku
-from tallyline.operators.joins import anti_join_small, checked_broadcast, reconcile_join
+from tallyline.operators.joins import anti_join_small, checked_broadcast, materialised, reconcile_join
 from tallyline.operators.ordinal import row_ordinal
 from tallyline.plans import DEFAULT_END, DEFAULT_START
 from tallyline.plans.store import store_lines
@@ -33,6 +33,22 @@ RECONCILE_COLUMNS = ("row_index", "order_id", "requested_ts", "item_name", "sku"
                      "requested_date", "qty_refunded")
 
 
+def pair_lines(warehouse: DataFrame, store: DataFrame, small_store: bool = True) -> DataFrame:
+    """Typed warehouse lines paired with refundable store lines, unnumbered.
+
+    With ``small_store`` the store side is a window's cancelled lines: it is
+    stored, counted and broadcast when it fits, so that the warehouse lines are
+    not shuffled for it.  Otherwise it grows with the store's whole history and
+    adaptive execution chooses the join.
+    """
+    # NULL keys never match, so they are dropped before the store side is
+    # materialised (which also lets the order-to-item join run as inner).
+    known = (store.where(F.col("order_id").isNotNull() & F.col("sku").isNotNull())
+             .select("order_id", "sku", "qty_refunded"))
+    paired = reconcile_join(warehouse, checked_broadcast(known) if small_store else known)
+    return paired.select(*RECONCILE_COLUMNS[1:])
+
+
 def open_cancelled_rows(lines: DataFrame, orders: DataFrame, items: DataFrame,
                         start: _dt.date | None, end: _dt.date | None, *,
                         whole_end_day: bool = False, store_dates: bool = True,
@@ -52,15 +68,8 @@ def open_cancelled_rows(lines: DataFrame, orders: DataFrame, items: DataFrame,
     else:
         warehouse = window_lines(lines, start, end, whole_end_day)
     store_start, store_end = (start, end) if store_dates else (None, None)
-    # NULL keys never match, so they are dropped before the store side is
-    # materialised (which also lets the order-to-item join run as inner).
-    store = (store_lines(orders, items, store_start, store_end, forgiving_status)
-             .where(F.col("order_id").isNotNull() & F.col("sku").isNotNull())
-             .select("order_id", "sku", "qty_refunded"))
-    # The store side is a window's cancelled lines: broadcast it when its
-    # counted size allows, so the warehouse lines are never shuffled for it.
-    paired = reconcile_join(warehouse, checked_broadcast(store), ("order_id", "sku"))
-    return paired.select(*RECONCILE_COLUMNS[1:])
+    store = store_lines(orders, items, store_start, store_end, forgiving_status)
+    return pair_lines(warehouse, store, small_store=store_start is not None)
 
 
 def number_rows(rows: DataFrame, group_by: tuple[str, ...] = ()) -> DataFrame:
@@ -144,10 +153,11 @@ def key_mismatch_candidates(spark: SparkSession, data_dir: str, start_date=DEFAU
     start, end = parse_window(start_date, end_date)
     lines, orders, items = _inputs(spark, data_dir)
     due = due_lines(lines, start, end)
-    store = (store_lines(orders, items, start, end)
-             .where(F.col("sku").isNotNull() & F.col("order_id").isNotNull())
-             .select(F.col("order_id").alias("store_order_id"), F.col("sku").alias("store_sku"))
-             .distinct())
+    store = checked_broadcast(
+        store_lines(orders, items, start, end)
+        .where(F.col("sku").isNotNull() & F.col("order_id").isNotNull())
+        .select(F.col("order_id").alias("store_order_id"), F.col("sku").alias("store_sku"))
+        .distinct())
     exact = store.select(F.col("store_order_id").alias("sales_order_no"),
                          F.col("store_sku").alias("item_code"))
     unmatched = due.join(exact, ["sales_order_no", "item_code"], "left_anti")
@@ -165,7 +175,7 @@ def cancelled_lines_not_outstanding(spark: SparkSession, data_dir: str, start_da
     """Cancelled store lines the warehouse does not hold at all, at any date."""
     start, end = parse_window(start_date, end_date)
     lines, orders, items = _inputs(spark, data_dir)
-    store = store_lines(orders, items, start, end).where(F.col("sku").isNotNull())
+    store = materialised(store_lines(orders, items, start, end).where(F.col("sku").isNotNull()))
     held = lines.select(F.col("sales_order_no").alias("order_id"), F.col("item_code").alias("sku"))
     return (anti_join_small(store, held, ["order_id", "sku"])
             .select("item_id", "order_id", "sku", "qty_refunded"))

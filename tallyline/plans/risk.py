@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.dates import ts_literal
+from tallyline.operators.joins import materialised
 from tallyline.sources import tables
 
 TRAIN_BEFORE = _dt.date(2022, 7, 1)
@@ -68,7 +69,7 @@ def risk_pipeline() -> Pipeline:
 
 def score_orders(orders: DataFrame, items: DataFrame, cutoff: _dt.date = TRAIN_BEFORE) -> DataFrame:
     """Train on orders created before ``cutoff``; score those created from it."""
-    feats = order_features(orders, items)
+    feats = materialised(order_features(orders, items))  # every pipeline stage reads them
     before = F.col("created_at") < ts_literal(cutoff)
     model = risk_pipeline().fit(feats.where(before))
     scored = model.transform(feats.where(~before))

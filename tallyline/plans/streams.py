@@ -41,10 +41,13 @@ def stream_open_cancelled_lines(spark: SparkSession, data_dir: str, start_date=D
     start, end = parse_window(start_date, end_date)
     out, ckpt = _paths(spark, "stream-open-cancelled")
     lines = stream_table(spark, data_dir, tables.OUTSTANDING_LINES)
-    flagged = jobs.open_cancelled_stream(lines, tables.store_orders(spark, data_dir),
-                                         tables.store_order_items(spark, data_dir), start, end)
-    jobs.run_to_files(flagged, out, ckpt)
-    return spark.read.parquet(out)
+
+    def read_store():
+        return tables.store_orders(spark, data_dir), tables.store_order_items(spark, data_dir)
+
+    flag = partial(jobs.flag_open_cancelled, read_store=read_store, start=start, end=end)
+    jobs.run_batches_to_files(lines, flag, out, ckpt)
+    return spark.read.parquet(out).drop("batch_id")
 
 
 def stream_cancellation_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

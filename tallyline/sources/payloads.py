@@ -115,27 +115,26 @@ def page_verdicts(payloads: DataFrame) -> DataFrame:
     contents), ``null`` (no payload), ``foreign`` (not one of the known
     headers: an error message, HTML, another report), ``header_only``, ``ok``.
 
-    Copies are collapsed first; each distinct content is then reduced to its
-    header and record count, so only those small values -- not the page
-    text -- travel to the per-page step.
+    Each landed row is reduced in place to a digest of its text, its kind of
+    header and its record count; only those small values are shuffled.
     """
-    variants = payloads.groupBy(*payloads.columns).agg(F.count(F.lit(1)).alias("_n"))
-    summarised = variants.select(
-        *PAGE_KEY, "report_name", "_n",
-        F.col("payload").isNull().alias("_null"),
-        first_line("payload").alias("_header"),
-        (F.size(split_records("payload")) - 1).cast("bigint").alias("_records"))
+    others = [c for c in payloads.columns if c != "payload"]
+    known = first_line("payload").isin([*OUTSTANDING_HEADERS, DESPATCHED_HEADER])
+    summary = payloads.select(
+        *others, F.sha2("payload", 256).alias("_digest"),
+        F.coalesce(known, F.lit(False)).alias("_known"),
+        F.when(known, F.size(split_records("payload")) - 1).cast("bigint").alias("_records"))
+    summarised = summary.groupBy(*summary.columns).agg(F.count(F.lit(1)).alias("_n"))
     per_page = summarised.groupBy(*PAGE_KEY).agg(
         F.sum("_n").cast("int").alias("copies"),
         F.count(F.lit(1)).alias("_variants"),
         F.first("report_name").alias("report_name"),
-        F.first("_null").alias("_null"),
-        F.first("_header").alias("_header"),
+        F.first(F.col("_digest").isNull()).alias("_null"),
+        F.first("_known").alias("_known"),
         F.first("_records").alias("_records"))
-    known = F.col("_header").isin([*OUTSTANDING_HEADERS, DESPATCHED_HEADER])
     verdict = (F.when(F.col("_variants") > 1, "conflict")
                .when(F.col("_null"), "null")
-               .when(~known, "foreign")
+               .when(~F.col("_known"), "foreign")
                .when(F.col("_records") == 0, "header_only")
                .otherwise("ok"))
     return (per_page.withColumn("verdict", verdict)

@@ -6,8 +6,8 @@
   that also records every page's landing time; :func:`resolve_payload_log`
   reads it back keeping, per page, only the latest landing, so a page that
   landed again with other contents replaces the earlier one.
-* :func:`open_cancelled_stream` flags arriving warehouse lines against the
-  store's cancelled lines (a stream-static join).
+* :func:`flag_open_cancelled` flags arriving warehouse lines against the
+  store's cancelled lines as they stand when the micro-batch runs.
 * :func:`cancellation_alerts` flags held warehouse lines of arriving store
   orders.  It runs once per micro-batch (:func:`run_batches_to_files`): the
   batch's order keys are counted and broadcast to filter the large static
@@ -22,6 +22,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,10 +32,8 @@ from tallyline.functions.csvtext import first_line, split_fields, split_records,
 from tallyline.functions.dates import derive_date, parse_report_ts
 from tallyline.functions.keys import REFUND_STATUSES, status_in
 from tallyline.functions.quantities import truncate_quantity
-from tallyline.operators.filters import timestamp_window
 from tallyline.operators.joins import checked_broadcast, keys_present, reconcile_join
-from tallyline.plans.store import store_lines
-from tallyline.session import working_dir
+from tallyline.plans.reconcile import open_cancelled_rows
 from tallyline.sources.payloads import (
     OUTSTANDING_FIELDS, OUTSTANDING_HEADERS, OUTSTANDING_REPORT, PAGE_KEY,
 )
@@ -86,23 +85,16 @@ def resolve_payload_log(log: DataFrame) -> DataFrame:
             .select(*PAGE_KEY, "record_no", *OUTSTANDING_FIELDS))
 
 
-def open_cancelled_stream(lines: DataFrame, orders: DataFrame, items: DataFrame,
-                          start: _dt.date, end: _dt.date) -> DataFrame:
-    """Arriving warehouse lines due in the window, paired with cancelled store lines.
+def flag_open_cancelled(lines: DataFrame, read_store: Callable[[], tuple[DataFrame, DataFrame]],
+                        start: _dt.date, end: _dt.date) -> DataFrame:
+    """Warehouse lines of one micro-batch due in the window, paired with cancelled
+    store lines.
 
-    The store side is read once and checkpointed (it is small: one window's
-    cancelled lines), so micro-batches never rescan the order-lines table.
+    ``read_store`` opens the store's orders and items anew for every batch, so
+    that orders cancelled while the stream runs count from the next batch on.
     """
-    due = (lines.select(F.col("sales_order_no").alias("order_id"),
-                        parse_report_ts("requested_delivery_date").alias("requested_ts"),
-                        "item_name", F.col("item_code").alias("sku"))
-           .where(timestamp_window("requested_ts", start, end))
-           .withColumn("requested_date", derive_date("requested_ts")))
-    working_dir(orders.sparkSession)
-    store = store_lines(orders, items, start, end).select("order_id", "sku", "qty_refunded") \
-        .checkpoint(eager=True)
-    return reconcile_join(due, store, ("order_id", "sku")).select(
-        "order_id", "requested_ts", "item_name", "sku", "requested_date", "qty_refunded")
+    orders, items = read_store()
+    return open_cancelled_rows(lines, orders, items, start, end)
 
 
 def cancellation_alerts(orders: DataFrame, items: DataFrame, lines: DataFrame) -> DataFrame:
@@ -140,16 +132,21 @@ def _as_utc_instant(ntz: F.Column) -> F.Column:
     return F.timestamp_seconds(seconds)
 
 
-def daily_counts_watermarked(lines: DataFrame, lateness: str = "20 days") -> DataFrame:
+def daily_counts_watermarked(lines: DataFrame, lateness: str = "20 days",
+                             horizon_days: int = 60) -> DataFrame:
     """Per-day counts finalised once the watermark (latest due instant seen
     minus ``lateness``) passes the day's end; later lines are dropped.
 
     Days are calendar days of the wall-clock due time, whatever the session
-    time zone.
+    time zone.  A line due more than ``horizon_days`` after the current time has
+    a mistyped date: it is left out, as it would end the counting of every
+    earlier day.
     """
+    horizon = F.current_timestamp() + F.make_dt_interval(days=F.lit(horizon_days))
     timed = (lines.select(parse_report_ts("requested_delivery_date").alias("requested_ts"))
              .where(F.col("requested_ts").isNotNull())
-             .select(_as_utc_instant(F.col("requested_ts")).alias("event_time")))
+             .select(_as_utc_instant(F.col("requested_ts")).alias("event_time"))
+             .where(F.col("event_time") <= horizon))
     counts = (timed.withWatermark("event_time", lateness)
               .groupBy(F.window("event_time", "1 day")).agg(F.count(F.lit(1)).alias("lines")))
     day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("window.start")) / 86400).cast("int"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from oracles import as_multiset
 from tallyline.plans import backfill, publication, reconcile
 from tallyline.sinks.publish import publish_report
-from tallyline.sources.csv_files import EXPORT_HEADER, csv_scan
+from tallyline.sources.csv_files import EXPORT_HEADER, csv_scan, export_scan
 
 
 def _read_text(folder):
@@ -127,3 +127,36 @@ def test_failed_rerun_leaves_no_manifest_record(spark, tmp_path):
     with pytest.raises(Exception, match="stopped"):
         publish_report(spark, broken, str(tmp_path), day, day)
     assert not any(open(p).read() for p in glob.glob(str(tmp_path / "*.manifest.json" / "part-*")))
+
+
+def test_export_files_of_either_header(spark, tmp_path):
+    # Made-up export files that differ in the name of the third column.
+    record = """007,'1/11/2022 0:00:00'," a ""b"", c\nd\r",\n"""
+    for i, name in enumerate(["Item_Name", "Item Name"]):
+        with open(tmp_path / f"{i}.csv", "w", newline="", encoding="utf-8") as file:
+            file.write(f"Sales order no.,Requested delivery date,{name},Item code\n{record}")
+    rows = export_scan(spark, str(tmp_path / "*.csv")).collect()
+    assert [tuple(r) for r in rows] == [("007", "'1/11/2022 0:00:00'", ' a "b", c\nd\r', None)] * 2
+    (tmp_path / "2.csv").write_text("Item code,Sales order no.,Requested delivery date,Item_Name\nA,1,,B\n")
+    with pytest.raises(Exception, match="unexpected CSV header"):
+        export_scan(spark, str(tmp_path / "*.csv")).collect()
+
+
+def test_published_report_reads_back_in_any_zone(spark, odd, tmp_path):
+    expected = as_multiset(reconcile.open_cancelled_lines(spark, odd).collect())
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+        got = publication.published_report(spark, odd, output_uri=str(tmp_path))
+        assert as_multiset(got.collect()) == expected
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    empty = publication.published_report(spark, odd, "1999-01-01", "1999-01-02", str(tmp_path))
+    assert empty.columns == list(reconcile.RECONCILE_COLUMNS) and empty.count() == 0
+
+
+def test_backfill_names_windows_without_valid_dates(spark, sf001, tmp_path, caplog):
+    _copy_tables(spark, sf001, str(tmp_path / "data"), "end_date is null or start_date like '%02-29'")
+    assert backfill.publish_backfill(spark, str(tmp_path / "data"), str(tmp_path / "out")) == []
+    skipped = spark.read.parquet(str(tmp_path / "data" / "run_windows.parquet")).count()
+    assert skipped and len([r for r in caplog.records if "not valid dates" in r.message]) == skipped

@@ -3,7 +3,11 @@ checkpoint neither loses nor repeats output."""
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import Counter
+from functools import partial
+
+from pyspark.sql import functions as F
 
 from oracles import as_multiset
 from tallyline.plans import payloads, reconcile, streams
@@ -35,26 +39,45 @@ def test_payload_stream_restart_and_duplicates(spark, odd, tmp_path):
     assert as_multiset(got.collect()) == as_multiset(payloads.csv_payload_rows(spark, odd).collect())
 
 
-def test_open_cancelled_stream_restart(spark, sf01, tmp_path):
+def test_open_cancelled_lines_follow_the_store_between_batches(spark, sf01, tmp_path):
     lines = spark.read.parquet(f"{sf01}/outstanding_lines.parquet")
     landing, out, ckpt = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ckpt")
     a, b, c = lines.randomSplit([1.0, 1.0, 1.0], seed=9)
     orders = spark.read.parquet(f"{sf01}/store_orders.parquet")
     items = spark.read.parquet(f"{sf01}/store_order_items.parquet")
-    import datetime as dt
+    # Before the second run, every pending order is cancelled (made up for the test).
+    status = F.when(F.col("status") == "pending", "canceled").otherwise(F.col("status"))
+    later = orders.withColumn("status", status)
     start, end = dt.date(2022, 11, 1), dt.date(2022, 11, 30)
+
+    def run(store_orders):
+        flag = partial(jobs.flag_open_cancelled, read_store=lambda: (store_orders, items),
+                       start=start, end=end)
+        jobs.run_batches_to_files(stream_folder(spark, landing, lines.schema, 1), flag, out, ckpt)
+
     for part in (a, b):
         part.coalesce(1).write.mode("append").parquet(landing)
-    flagged = jobs.open_cancelled_stream(stream_folder(spark, landing, lines.schema, 1),
-                                         orders, items, start, end)
-    jobs.run_to_files(flagged, out, ckpt)
+    run(orders)
     c.coalesce(1).write.mode("append").parquet(landing)
-    flagged = jobs.open_cancelled_stream(stream_folder(spark, landing, lines.schema, 1),
-                                         orders, items, start, end)
-    jobs.run_to_files(flagged, out, ckpt)
-    got = spark.read.parquet(out).collect()
-    batch = reconcile.open_cancelled_lines(spark, sf01).drop("row_index").collect()
-    assert as_multiset(got) == as_multiset(batch)
+    run(later)
+    got = as_multiset(spark.read.parquet(out).drop("batch_id").collect())
+    first = reconcile.open_cancelled_rows(a.union(b), orders, items, start, end).collect()
+    second = reconcile.open_cancelled_rows(c, later, items, start, end).collect()
+    assert got == as_multiset(first) + as_multiset(second)
+    assert len(second) > reconcile.open_cancelled_rows(c, orders, items, start, end).count()
+
+
+def test_mistyped_far_date_does_not_end_the_counting(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    # Made-up lines: the first file holds a year typed wrongly.
+    for days in (["'1/11/2022 0:00:00'", "'1/11/2922 0:00:00'"], ["'2/11/2022 0:00:00'"],
+                 ["'30/12/2022 0:00:00'"], ["'31/12/2022 0:00:00'"]):
+        spark.createDataFrame([(d,) for d in days], "requested_delivery_date string") \
+            .coalesce(1).write.mode("append").parquet(landing)
+    lines = stream_folder(spark, landing, spark.read.parquet(landing).schema, 1)
+    jobs.run_to_files(jobs.daily_counts_watermarked(lines), str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    got = {tuple(r) for r in spark.read.parquet(str(tmp_path / "out")).collect()}
+    assert got == {(dt.date(2022, 11, 1), 1), (dt.date(2022, 11, 2), 1)}
 
 
 def test_daily_counts_restart_counts_late_lines(spark, sf01, tmp_path):
