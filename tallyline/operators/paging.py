@@ -19,11 +19,6 @@ from tallyline.operators.ordinal import row_ordinal
 SHALLOW_PAGE_ROWS = 10_000
 
 
-def report_sort(df: DataFrame, order_by: list[Column | str]) -> DataFrame:
-    """Sort with explicit NULL placement (NULL first for plain column names)."""
-    return df.orderBy(*[F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order_by])
-
-
 def total_order(df: DataFrame, order_by: list[Column | str]) -> list[Column]:
     """``order_by`` with the remaining columns as tie-breaks, as in
     :func:`row_ordinal`, so that only identical rows are equal."""

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.dates import parse_window
-from tallyline.functions.keys import KNOWN_STATUSES, REFUND_STATUSES, status_in
+from tallyline.functions.keys import KNOWN_STATUSES
 from tallyline.functions.quantities import is_fractional, truncate_quantity
-from tallyline.operators.filters import day_window
+from tallyline.operators.filters import day_window, status_filter
 from tallyline.operators.joins import anti_join_small, left_join_items
 from tallyline.plans import DEFAULT_END, DEFAULT_START
 from tallyline.sources import tables
@@ -26,10 +26,8 @@ from tallyline.sources import tables
 def refund_orders(orders: DataFrame, start: _dt.date | None, end: _dt.date | None,
                   forgiving: bool = False) -> DataFrame:
     """Qualifying orders; no date condition when ``start`` is None."""
-    cond = status_in("status", REFUND_STATUSES, forgiving)
-    if start is not None:
-        cond = cond & day_window("created_at", start, end)
-    return orders.where(cond)
+    refund = status_filter(orders, forgiving=forgiving)
+    return refund if start is None else refund.where(day_window("created_at", start, end))
 
 
 def store_lines(orders: DataFrame, items: DataFrame, start: _dt.date | None,
