@@ -14,11 +14,10 @@ that they need neither backtracking nor deep recursion on long runs.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyline.operators.joins import broadcast_limit, checked_broadcast
 from tallyline.session import working_dir
 from tallyline.sources.tables import read_table
 
@@ -45,9 +44,8 @@ ROUNDS = 3
 #: Trust and number of trusted identifiers that a pattern needs.
 TRUSTED = 0.8
 LEAST_SEEDS = 5
-#: Least share of its kind's links that a trusted pattern has, which bounds the
-#: patterns of a kind to 1 / LEAST_SHARE.
-LEAST_SHARE = 0.002
+#: Bytes assumed for a text's digest and for one span when sizing a broadcast.
+_DIGEST_WIDTH, _SPAN_WIDTH = 96, 64
 _BLOCK = 256
 _SPANS = "array<struct<start:bigint,order:int,end:bigint,kind:string>>"
 
@@ -155,15 +153,22 @@ def _kind_of(value: Column) -> Column:
     return out
 
 
-def trusted_patterns(docs: DataFrame, text: str = "text") -> dict[str, str]:
-    """Contexts that reveal personal data, with the kind they reveal.
+def _digest(text: Column) -> Column:
+    return F.sha2(text.cast("binary"), 256)
 
-    At most 1 / ``LEAST_SHARE`` contexts of each kind are returned.
-    """
+
+def _stored_candidates(docs: DataFrame, text: str) -> DataFrame:
+    """Digest, start, value and context of the candidates of every distinct text."""
     working_dir(docs.sparkSession)
-    found = _with_candidates(docs.select(docs[text].alias("text")), "text").select(F.explode("_candidates").alias("c"))
-    links = (found.select(F.col("c.context").alias("context"), F.xxhash64("c.value").alias("identifier"),
-                          _kind_of(F.col("c.value")).alias("seed")).distinct().checkpoint())
+    texts = _with_candidates(docs.select(docs[text].alias("text")), "text").where(F.size("_candidates") > 0)
+    stored = (texts.select(_digest(F.col("text")).alias("digest"), "_candidates")
+              .groupBy("digest").agg(F.first("_candidates").alias("candidates")).checkpoint())
+    return stored.select("digest", F.inline("candidates"))
+
+
+def _trusted_contexts(candidates: DataFrame) -> DataFrame:
+    links = (candidates.select("context", F.xxhash64("value").alias("identifier"),
+                               _kind_of(F.col("value")).alias("seed")).distinct().checkpoint())
     seeds = links.where("seed is not null").select("identifier", F.col("seed").alias("kind"),
                                                    F.lit(1.0).alias("trust")).distinct()
     sizes = links.groupBy("context").agg(F.count(F.lit(1)).alias("n"))
@@ -172,14 +177,31 @@ def trusted_patterns(docs: DataFrame, text: str = "text") -> dict[str, str]:
         patterns = (links.join(trust, "identifier").groupBy("context", "kind")
                     .agg(F.sum("trust").alias("sum"), F.sum(F.when(F.col("trust") >= TRUSTED, 1).otherwise(0)).alias("seeds"))
                     .where(F.col("seeds") >= LEAST_SEEDS).join(sizes, "context")
-                    .select("context", "kind", "seeds", (F.col("sum") / F.col("n")).alias("score")).checkpoint())
+                    .select("context", "kind", (F.col("sum") / F.col("n")).alias("score")).checkpoint())
         doubt = F.sum(F.log1p(-F.least(F.col("score"), F.lit(0.999))))
         spread = links.where("seed is null").join(patterns, "context").groupBy("identifier", "kind").agg(
             (1 - F.exp(doubt)).alias("trust"))
         trust = seeds.union(spread)
-    totals = links.groupBy(F.col("seed").alias("kind")).agg((F.count(F.lit(1)) * LEAST_SHARE).alias("least"))
-    best = patterns.where(F.col("score") >= TRUSTED).join(totals, "kind").where("seeds >= least")
-    return {r["context"]: r["kind"] for r in best.orderBy("score", F.desc("kind")).collect()}
+    return patterns.where(F.col("score") >= TRUSTED).groupBy("context").agg(
+        F.min_by("kind", F.struct(-F.col("score"), "kind")).alias("kind"))
+
+
+def trusted_patterns(docs: DataFrame, text: str = "text") -> DataFrame:
+    """Every ``context`` that reveals personal data, with the ``kind`` it reveals."""
+    return _trusted_contexts(_stored_candidates(docs, text))
+
+
+def _revealed_spans(docs: DataFrame, text: str) -> DataFrame:
+    """Digests of the texts in which trusted contexts reveal something, with those
+    spans; marked for broadcast if their counted size allows."""
+    candidates = _stored_candidates(docs, text)
+    kind_order = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")) - 1
+    revealed = (candidates.where(F.length(_digits(F.col("value"))) + F.instr("value", "@") >= 4)
+                .join(checked_broadcast(_trusted_contexts(candidates)), "context")
+                .select("digest", _span(F.col("kind"), kind_order.cast("int"), F.col("start"), F.col("value")).alias("span"))
+                .groupBy("digest").agg(F.collect_list("span").alias("_revealed")).checkpoint())
+    size = revealed.agg(F.sum(_DIGEST_WIDTH + _SPAN_WIDTH * F.size("_revealed"))).first()[0] or 0
+    return F.broadcast(revealed) if size <= broadcast_limit(docs.sparkSession) else revealed
 
 
 def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -191,18 +213,12 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     spans.  Every row gives one row, repeated rows too; columns already named
     like a new one are replaced.
     """
-    patterns = json.dumps(trusted_patterns(docs, text))
-    docs = _with_candidates(with_fixed_forms(docs.withColumn("_text", F.coalesce(docs[text], F.lit(""))),
-                                             "_text", "form_spans"), "_text")
-    kind_of = F.from_json(F.lit(patterns), "map<string,string>")
-    revealed = F.filter(F.transform("_candidates", lambda c: F.struct(
-        c["start"].alias("start"), c["value"].alias("value"), kind_of[c["context"]].alias("kind"))),
-        lambda c: c["kind"].isNotNull() & (F.length(_digits(c["value"])) + F.instr(c["value"], "@") >= 4))
-    added = F.transform(revealed, lambda c: _span(c["kind"], (F.array_position(
-        F.array(*map(F.lit, KINDS)), c["kind"]) - 1).cast("int"), c["start"], c["value"]))
-    apart = F.filter(added, lambda a: ~F.exists("form_spans", lambda s: (s["start"] < a["end"]) & (a["start"] < s["end"])))
+    revealed = _revealed_spans(docs, text).withColumnRenamed("digest", "_digest")
+    docs = with_fixed_forms(docs.withColumn("_text", F.coalesce(docs[text], F.lit(""))), "_text", "form_spans")
+    docs = docs.withColumn("_digest", _digest(F.col("_text"))).drop("_text").join(revealed, "_digest", "left")
+    apart = F.filter("_revealed", lambda a: ~F.exists("form_spans", lambda s: (s["start"] < a["end"]) & (a["start"] < s["end"])))
     spans = F.array_sort(F.concat("form_spans", F.coalesce(apart, F.array().cast(_SPANS))))
-    return docs.withColumn("spans", spans).drop("_candidates", "_text")
+    return docs.withColumn("spans", spans).drop("_digest", "_revealed")
 
 
 def mask_spans(text: Column, spans: Column) -> Column:

@@ -50,12 +50,28 @@ def test_contexts_reveal_other_forms(documents):
     rows = [(i, f"Dear all, please call me at +1 (0{10 + i}) 555-77{10 + i} today") for i in range(30)]
     rows += [(100, "please call me at 555-7713, thanks"), (101, "there were 5557713 of them")]
     docs = documents(rows)
-    assert trusted_patterns(docs) == {"me at": "phone"}
+    assert [tuple(r) for r in trusted_patterns(docs).collect()] == [("me at", "phone")]
     out = {r["doc_id"]: r for r in find_personal_data(docs).collect()}
     assert [(s["start"], s["end"], s["kind"]) for s in out[100]["spans"]] == [(18, 26, "phone")]
     assert out[100]["form_spans"] == [] and out[101]["spans"] == []
 
 
+def test_rare_contexts_reveal_too(spark, documents):
+    # Invented numbers: one phrase before thousands of them, another before six.
+    rows = [(i, f"please call me at +1 (017) 555-{i} today") for i in range(1000, 5000)]
+    rows += [(i, f"the night desk: +1 (018) 555-{1000 + i} only") for i in range(6)]
+    rows += [(10, "the night desk: 555-7713, thanks"), (10, "the night desk: 555-7713, thanks")]
+    expected = [(10, "phone:16:24")] * 2
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        for value in (limit, "-1"):
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", value)
+            out = find_personal_data(documents(rows)).where("doc_id = 10")
+            assert [tuple(r) for r in out.select("doc_id", spans_text(out["spans"])).collect()] == expected
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_masking(documents):
     # Invented personal data.
     out = find_personal_data(documents([(1, "é a@b.org, 1.2.3.4"), (2, "none"), (3, None)]))
