@@ -33,11 +33,20 @@ FORMS = {
 }
 KINDS = tuple(FORMS)
 _PART = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9]|)"
-#: Words with a digit or an at sign, from there on.
-_CANDIDATE = rf"(?=[0-9@+])(?:{FORMS['phone']}|{FORMS['card']}|[0-9@][^\x20\x09-\x0D]*+)"
+_CLOSERS = "[.,;:!?\"')>\\]|]"
+_WORD_END = rf"(?={_CLOSERS}*+(?:\s|$))"
+_ADDRESS = FORMS["ip"] + _WORD_END
+_GROUP = r"(?:\([0-9]++\)|[0-9]++)"
+_GROUPS = rf"(?!{_ADDRESS}){_GROUP}(?:[./-]?+{_GROUP})*+{_WORD_END}"
+#: Digit groups joined by single spaces, dots, hyphens, slashes or brackets, such
+#: as (020) 7946-0123.
+_NUMBER = rf"(?<![^\s\"'(<\[:=]){_GROUPS}(?:\x20{_GROUPS})*+"
+#: Such numbers, and words with a digit or an at sign, from there on.
+_CANDIDATE = (rf"(?=[0-9@+(])(?:{FORMS['phone']}|{FORMS['card']}|{_ADDRESS}|{_NUMBER}"
+              r"|[0-9@][^\x20\x09-\x0D]*+)")
 #: The part of such a word before that, without opening marks.
 _HEAD = r"[^\s\"'(<\[]*$"
-_CLOSING = "[.,;:!?\"')>\\]|]++$"
+_CLOSING = f"{_CLOSERS}++$"
 
 #: Rounds in which trust spreads between patterns and identifiers.
 ROUNDS = 3
@@ -131,7 +140,7 @@ def with_fixed_forms(docs: DataFrame, text: str, name: str) -> DataFrame:
 
 
 def _with_candidates(docs: DataFrame, text: str) -> DataFrame:
-    """Add ``_candidates``: start, value and context of identifier-like words."""
+    """Add ``_candidates``: start, value and context of identifier-like words and numbers."""
     def described(m: Column) -> Column:
         before = F.right(m["gap"], F.lit(100))
         head = F.regexp_extract(before, _HEAD, 0)

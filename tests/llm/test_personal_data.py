@@ -56,6 +56,19 @@ def test_contexts_reveal_other_forms(documents):
     assert out[100]["form_spans"] == [] and out[101]["spans"] == []
 
 
+def test_numbers_of_several_groups_are_revealed_whole(documents):
+    # Invented numbers after a recurring phrase.
+    rows = [(i, f"please call me at +1 (0{10 + i}) 555-77{10 + i} today") for i in range(30)]
+    numbers = ["(017) 555-7713", "020 7946 0123", "0207 946 0123", "(020)7946 0123", "030/555 77 13", "017.555.7713",
+               "555-7713"]
+    rows += [(100 + i, f"call me at {n}{end}") for i, n in enumerate(numbers) for end in ("", ", thanks", " 4pm", " 1.2.3.4")]
+    out = find_personal_data(documents(rows)).where("doc_id >= 100").collect()
+    assert len(out) == 4 * len(numbers)
+    for r in out:
+        found = [r["text"][s["start"]:s["end"]] for s in r["spans"] if s["kind"] == "phone"]
+        assert found == [numbers[r["doc_id"] - 100]], r["text"]
+
+
 def test_rare_contexts_reveal_too(spark, documents):
     # Invented numbers: one phrase before thousands of them, another before six.
     rows = [(i, f"please call me at +1 (017) 555-{i} today") for i in range(1000, 5000)]
