@@ -47,6 +47,10 @@ _CANDIDATE = (rf"(?=[0-9@+(])(?:{FORMS['phone']}|{FORMS['card']}|{_ADDRESS}|{_NU
 #: The part of such a word before that, without opening marks.
 _HEAD = r"[^\s\"'(<\[]*$"
 _CLOSING = f"{_CLOSERS}++$"
+#: Characters before a candidate in which its context is sought.
+_REACH = 100
+#: No other word of a context has a digit.
+_STAND_IN = "0"
 
 #: Rounds in which trust spreads between patterns and identifiers.
 ROUNDS = 3
@@ -140,18 +144,32 @@ def with_fixed_forms(docs: DataFrame, text: str, name: str) -> DataFrame:
 
 
 def _with_candidates(docs: DataFrame, text: str) -> DataFrame:
-    """Add ``_candidates``: start, value and context of identifier-like words and numbers."""
-    def described(m: Column) -> Column:
-        before = F.right(m["gap"], F.lit(100))
+    """Add ``_candidates``: start, value and context of identifier-like words and numbers.
+
+    The context is the two words before, in which ``_STAND_IN`` stands for every
+    earlier candidate.
+    """
+    def split_head(m: Column) -> Column:
+        before = F.right(m["gap"], F.lit(_REACH))
         head = F.regexp_extract(before, _HEAD, 0)
-        context = F.regexp_extract(F.left(before, F.char_length(before) - F.char_length(head)),
+        return F.struct((m["start"] - F.char_length(head)).alias("start"), F.concat(head, m["value"]).alias("word"),
+                        F.left(before, F.char_length(before) - F.char_length(head)).alias("before"))
+
+    def stand_in(m: Column) -> Column:
+        return F.concat(m["before"], F.lit(_STAND_IN), F.regexp_extract(m["word"], _CLOSING, 0))
+
+    def described(m: Column, i: Column) -> Column:
+        earlier = [F.coalesce(F.get("_earlier", i - k), F.lit("")) for k in (2, 1)]
+        context = F.regexp_extract(F.right(F.concat(*earlier, m["before"]), F.lit(_REACH)),
                                    r"(\S+\s+\S+)[\s\"'(<\[]*$", 1)
-        return F.struct((m["start"] - F.char_length(head)).alias("start"),
-                        F.regexp_replace(F.concat(head, m["value"]), _CLOSING, "").alias("value"),
+        return F.struct(m["start"].alias("start"), F.regexp_replace(m["word"], _CLOSING, "").alias("value"),
                         F.regexp_replace(F.lower(context), r"\s+", " ").alias("context"))
 
-    return _matches(docs, text, _CANDIDATE, "_found", F.lit(True)).withColumn(
-        "_candidates", F.filter(F.transform("_found", described), lambda c: c["context"] != "")).drop("_found")
+    docs = _matches(docs, text, _CANDIDATE, "_found", F.lit(True))
+    docs = docs.withColumn("_found", F.transform("_found", split_head))
+    docs = docs.withColumn("_earlier", F.transform("_found", stand_in))
+    return docs.withColumn("_candidates", F.filter(F.transform("_found", described), lambda c: c["context"] != "")).drop(
+        "_found", "_earlier")
 
 
 def _kind_of(value: Column) -> Column:
@@ -169,9 +187,11 @@ def _digest(text: Column) -> Column:
 def _stored_candidates(docs: DataFrame, text: str) -> DataFrame:
     """Digest, start, value and context of the candidates of every distinct text."""
     working_dir(docs.sparkSession)
-    texts = _with_candidates(docs.select(docs[text].alias("text")), "text").where(F.size("_candidates") > 0)
+    texts = _with_candidates(docs.select(docs[text].alias("text")), "text")
+    # Before the aggregation, the filter would be pushed down and search every text again.
     stored = (texts.select(_digest(F.col("text")).alias("digest"), "_candidates")
-              .groupBy("digest").agg(F.first("_candidates").alias("candidates")).checkpoint())
+              .groupBy("digest").agg(F.first("_candidates").alias("candidates"))
+              .where(F.size("candidates") > 0).checkpoint())
     return stored.select("digest", F.inline("candidates"))
 
 

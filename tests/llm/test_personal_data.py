@@ -69,6 +69,17 @@ def test_numbers_of_several_groups_are_revealed_whole(documents):
         assert found == [numbers[r["doc_id"] - 100]], r["text"]
 
 
+def test_contexts_reach_over_earlier_identifiers(documents):
+    # Invented contact lists.
+    rows = [(i, f"call me at +1 (0{10 + i}) 555-77{10 + i} or +1 (0{10 + i}) 555-88{10 + i}, mobile: +1 (0{10 + i}) 555-99{10 + i}")
+            for i in range(30)]
+    rows += [(100, "call me at 555-7713 or 555-8899, mobile: 0791234567"), (101, "a 12 b"), (102, "1x 2x 3x 4x")]
+    docs = documents(rows)
+    assert {r["context"] for r in trusted_patterns(docs).collect()} == {"me at", "0 or", "0, mobile:"}
+    out = {r["doc_id"]: [r["text"][s["start"]:s["end"]] for s in r["spans"]] for r in find_personal_data(docs).collect()}
+    assert out[100] == ["555-7713", "555-8899", "0791234567"] and out[101] == out[102] == []
+
+
 def test_rare_contexts_reveal_too(spark, documents):
     # Invented numbers: one phrase before thousands of them, another before six.
     rows = [(i, f"please call me at +1 (017) 555-{i} today") for i in range(1000, 5000)]
