@@ -5,7 +5,9 @@ with the spread of that measure among texts of the same language and source.
 The spread comes from quantile sketches that are plain counts of logarithmic
 buckets: a quantile is right within ``ACCURACY``, sketches merge by adding
 counts, and the result does not depend on the order of rows.  A source with few
-texts in a language takes the merged sketch of the language, or of all texts.
+texts in a language takes the merged sketch of the language.  The limits of a
+language with few texts are wider, as its quartiles are less certain; other
+languages say nothing about them, since words differ in length.
 """
 
 from __future__ import annotations
@@ -25,9 +27,10 @@ SYMBOLS = "#*$%&|<>"
 WINDOW_WORDS = 8
 #: Relative error of the sketches' quantiles.
 ACCURACY = 0.01
-#: Interquartile ranges that a value may lie beyond the quartiles.
+#: Interquartile ranges that a value may lie beyond the quartiles; more in a
+#: group of under GROUP_TEXTS texts.
 REACH = 3.0
-#: Texts that a group needs for thresholds of its own.
+#: Texts that a source needs for thresholds of its own within a language.
 GROUP_TEXTS = 200
 
 #: Measure: its value, the least interquartile range assumed, and whether low
@@ -99,7 +102,8 @@ def _limits(sketch: DataFrame, by: list[str]) -> DataFrame:
     lows = [m for m, (_, _, low) in MEASURES.items() if low]
     out = ranked.groupBy(*by, "measure").agg(
         F.first("total").alias("texts"), quantile(0.25).alias("q1"), quantile(0.75).alias("q3"))
-    reach = REACH * F.greatest(F.col("q3") - F.col("q1"), spread[F.col("measure")])
+    wider = F.greatest(F.lit(1.0), F.sqrt(GROUP_TEXTS / F.col("texts")))
+    reach = REACH * wider * F.greatest(F.col("q3") - F.col("q1"), spread[F.col("measure")])
     return out.select(*by, "measure", "texts", (F.col("q3") + reach).alias("high"),
                       F.when(F.col("measure").isin(lows), F.col("q1") - reach).alias("low"))
 
@@ -112,17 +116,14 @@ def group_limits(measured: DataFrame) -> DataFrame:
               .groupBy("_lang", "_source", "measure", _bucket(F.col("value")).alias("bucket"))
               .agg(F.count(F.lit(1)).alias("n")))
     own, language = _limits(sketch, ["_lang", "_source"]), _limits(sketch, ["_lang"])
-    everything = _limits(sketch, [])
 
     def limits(df: DataFrame, name: str, by: list[str]) -> DataFrame:
         return df.select(*by, "measure", F.struct("low", "high").alias(name),
                          F.col("texts").alias(f"{name}_texts"))
 
     chosen = (limits(own, "own", ["_lang", "_source"])
-              .join(limits(language, "language", ["_lang"]), ["_lang", "measure"])
-              .join(limits(everything, "all", []), ["measure"]))
-    limit = (F.when(F.col("own_texts") >= GROUP_TEXTS, F.col("own"))
-             .when(F.col("language_texts") >= GROUP_TEXTS, F.col("language")).otherwise(F.col("all")))
+              .join(limits(language, "language", ["_lang"]), ["_lang", "measure"]))
+    limit = F.when(F.col("own_texts") >= GROUP_TEXTS, F.col("own")).otherwise(F.col("language"))
     return chosen.groupBy("_lang", "_source").agg(
         F.map_from_entries(F.collect_list(F.struct("measure", limit))).alias("_limits"))
 

@@ -50,6 +50,19 @@ def test_limits_follow_the_texts(documents, odd_rows):
     assert apply_quality_rules(documents([])).count() == 0
 
 
+def test_rare_languages_keep_their_long_words(documents):
+    rnd = random.Random(5)
+    # Made-up texts of a language that seldom parts words by spaces.
+    rare = [" ".join("".join(rnd.choice("กขคงจฉชซ") for _ in range(rnd.randint(15, 45))) for _ in range(40))
+            for _ in range(21)]
+    rows = [(i, prose(rnd), "en", "web") for i in range(100, 400)]
+    rows += [(i, text, "th", "web" if i % 2 else "news") for i, text in enumerate(rare[:20])]
+    rows += [(20, rare[20].replace(" ", "#" * 30 + " "), "th", "web"), (21, rare[0], "lo", "web")]
+    out = {r["doc_id"]: r for r in apply_quality_rules(documents(rows)).collect()}
+    assert [i for i, r in out.items() if not r["kept"]] == [20]
+    assert "symbol_share" in out[20]["broken"]
+
+
 def test_languages_are_told_apart(documents, odd_rows):
     rnd = random.Random(3)
     rows = [(i, prose(rnd, "de" if i % 2 else "en"), "de" if i % 2 else "en") for i in range(100, 300)]
