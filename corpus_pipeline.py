@@ -29,14 +29,18 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document of the smallest id in each group of near duplicates.
+    """Keep one row of each group of near duplicates, that of the smallest id.
 
-    Documents without an id cannot stand for a group and stay as they are.
+    Rows are told apart by a key of their own, as ids can be missing or repeated.
+    The keyed rows are stored, so that a key always means the same row.
     """
-    groups = near_duplicates(docs.select("doc_id", "text"))
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.select(COLUMNS).union(docs.where("doc_id is null").select(COLUMNS))
+    path = scratch_path(spark, "keyed")
+    docs.select(*COLUMNS, F.monotonically_increasing_id().alias("row")).write.parquet(path)
+    keyed = spark.read.parquet(path)
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")
+    groups = near_duplicates(keyed.select(order.alias("key"), "text"), id_col="key")
+    first = groups.select("component_id.row").distinct()
+    return keyed.join(first, "row", "left_semi").select(COLUMNS)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

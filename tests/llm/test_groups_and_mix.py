@@ -116,3 +116,14 @@ def test_mix_reaches_targets(documents, odd_rows):
     again = mix_sources(docs.repartition(7)).collect()
     assert sorted(map(str, again)) == sorted(map(str, out))
     assert mix_sources(documents([])).count() == 0
+
+
+def test_one_row_of_each_group_stays(spark, documents):
+    from corpus_pipeline import keep_one_of_near_duplicates
+
+    # Made-up rows: an id of two different texts, and copies without an id.
+    rows = [(1, "the first text of this id"), (1, "quite another story under it"), (None, "copies that have no id"),
+            (None, "copies that have no id"), (3, "a text with two ids"), (2, "a text with two ids"),
+            (None, "a text with two ids")]
+    kept = keep_one_of_near_duplicates(spark, documents(rows), "").select("doc_id", "text").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([*rows[:3], rows[5]], key=str)
