@@ -28,6 +28,9 @@ NEIGHBOURS = 15
 SHARPNESS = 4
 THRESHOLD = 0.3
 _BLOCK = 1024
+_TERM_BLOCK = 1024
+#: Times that the search for leading directions applies the matrix.
+_TURNS = 40
 
 
 def _tokens():
@@ -65,24 +68,53 @@ def term_weights(texts: list) -> list[tuple[np.ndarray, np.ndarray]]:
     return out
 
 
+def leading_directions(products: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``most`` greatest eigenvalues of a symmetric matrix, and their vectors.
+
+    A few more directions than asked for are turned by the matrix again and again,
+    which needs no second matrix of its size.
+    """
+    n = len(products)
+    basis = np.random.default_rng(0).standard_normal((n, min(n, 2 * most))).astype(np.float32)
+    for _ in range(_TURNS):
+        basis = np.linalg.qr(products @ basis)[0]
+    values, within = np.linalg.eigh((basis.T @ (products @ basis)).astype(np.float64))
+    lead = np.argsort(-values)[:most]
+    lead = lead[values[lead] > 1e-5]
+    return values[lead].astype(np.float32), basis @ within[:, lead].astype(np.float32)
+
+
 class NeighbourVotes:
     """Labelled vectors of a latent space and the votes they cast."""
 
     def __init__(self, terms: list, weights: list, labels: np.ndarray, shares: np.ndarray):
         """``shares``: of labels 0 and 1 among all labelled texts."""
-        rows = np.zeros((len(labels), TERMS), np.float32)
-        for row, at, weight in zip(rows, terms, weights):
-            row[np.asarray(at, np.int64)] = weight
-        self.idf = np.log((1 + len(rows)) / (1 + np.count_nonzero(rows, axis=0))).astype(np.float32) + 1
-        rows *= self.idf
-        rows /= np.linalg.norm(rows, axis=1, keepdims=True)
-        # Right singular vectors, from the small matrix of products between rows.
-        values, vectors = np.linalg.eigh((rows @ rows.T).astype(np.float64))
-        lead = np.argsort(-values)[:DIMENSIONS]
-        lead = lead[values[lead] > 1e-6]
-        self.axes = rows.T @ (vectors[:, lead] / np.sqrt(values[lead])).astype(np.float32)
+        terms, weights = list(terms), list(weights)
+        of = np.repeat(np.arange(len(labels)), [len(t) for t in terms])
+        terms, weights = np.concatenate(terms).astype(np.int64), np.concatenate(weights).astype(np.float32)
+        self.idf = np.log((1 + len(labels)) / (1 + np.bincount(terms, minlength=TERMS))).astype(np.float32) + 1
+        weights = weights * self.idf[terms]
+        weights /= np.sqrt(np.bincount(of, weights ** 2))[of].astype(np.float32)
+        order = np.argsort(terms, kind="stable")
+        of, terms, weights = of[order], terms[order], weights[order]
+
+        def blocks():
+            """All labelled texts over some terms at a time, so that no full matrix is made."""
+            for begin in range(0, TERMS, _TERM_BLOCK):
+                at = slice(*np.searchsorted(terms, [begin, begin + _TERM_BLOCK]))
+                rows = np.zeros((len(labels), _TERM_BLOCK), np.float32)
+                rows[of[at], terms[at] - begin] = weights[at]
+                yield rows
+
+        products = np.zeros((len(labels), len(labels)), np.float32)
+        for rows in blocks():
+            products += rows @ rows.T
+        values, vectors = leading_directions(products, DIMENSIONS)
+        scaled = vectors / np.sqrt(values)
+        # Right singular vectors, and the labelled texts along them.
+        self.axes = np.concatenate([rows.T @ scaled for rows in blocks()])
         self.labels = labels
-        self.vectors = self._unit(rows @ self.axes)
+        self.vectors = self._unit(products @ scaled)
         # Classes are sampled evenly; votes count as if they had been drawn from all.
         self.votes = (shares / np.maximum(np.bincount(labels, minlength=2), 1))[labels]
 

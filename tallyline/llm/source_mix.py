@@ -5,7 +5,8 @@ entropy per word, such that each source's expected words equal its target.  The
 solution tilts the weights exponentially: rate = weight x exp(source's
 multiplier), at most ``MAX_RATE``.  The multipliers solve a convex dual problem
 by Newton steps, each an aggregation over the cluster.  Rates are then rounded
-to whole copies by a hash of the document's id; the few large documents of each
+to whole copies by a hash of the document's id, and evenly among rows that share an
+id or have none; the few large documents of each
 source come last and in turn, each making up for the error that the others left.
 """
 
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyline.llm.shipping import ship_package
 from tallyline.llm.texts import word_count
+from tallyline.operators.joins import checked_broadcast
 from tallyline.operators.ordinal import row_ordinal
 from tallyline.session import working_dir
 from tallyline.sources.tables import read_table
@@ -30,6 +32,7 @@ LARGE_SHARE = 1 / 2000
 _TOLERANCE = 1e-9
 _MOST_STEPS = 60
 _LAST = 12
+_GOLDEN = (5 ** 0.5 - 1) / 2
 
 
 def source_targets(sized: DataFrame, weights: tuple = WEIGHTS) -> DataFrame:
@@ -94,6 +97,20 @@ def _round_large(rows: pd.DataFrame) -> pd.DataFrame:
     return rows.assign(copies=copies)[["id", "source", "size", "source_size", "target", "copies"]]
 
 
+def numbered_within_id(sized: DataFrame) -> DataFrame:
+    """Rows with ``nth``, their number from 0 among those of the same ``id``.
+
+    Only rows whose id is missing or repeated are put in order.
+    """
+    unclear = sized.groupBy("id").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select(F.col("id").alias("of"))
+    unclear = checked_broadcast(unclear)
+    same = F.col("id").eqNullSafe(F.col("of"))
+    # A hash stands for the id, as groups need a value.
+    several = sized.join(unclear, same, "left_semi").withColumn("hash", F.xxhash64("id"))
+    several = row_ordinal(several, ["source", "size", "weight"], "nth", group_by=("hash",)).drop("hash")
+    return sized.join(unclear, same, "left_anti").withColumn("nth", F.lit(0).cast("bigint")).unionByName(several)
+
+
 def mix_sources(docs: DataFrame, weights: tuple = WEIGHTS, id_col: str = "doc_id", source: str = "source",
                 text: str = "text", prior: str | None = None) -> DataFrame:
     """Every document's ``size`` in words, ``source_size``, ``target`` and ``copies``.
@@ -112,8 +129,12 @@ def mix_sources(docs: DataFrame, weights: tuple = WEIGHTS, id_col: str = "doc_id
     cells = sized.groupBy("source", "weight").agg(F.sum("size").alias("size"))
     plan = targets.join(balanced_rates(cells, targets), F.col("source").eqNullSafe(F.col("of"))).select(
         "of", "source_size", "target", "multiplier")
-    pick = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / float(1 << 30)
-    rated = sized.join(plan, F.col("source").eqNullSafe(F.col("of"))).select(
+    # Joins leave the rows of a large source where they are while the sources are few.
+    plan = checked_broadcast(plan)
+    # Rows of one id are rounded evenly: each picks a golden section further on.
+    pick = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / float(1 << 30) + F.col("nth") * _GOLDEN
+    pick = pick - F.floor(pick)
+    rated = numbered_within_id(sized).join(plan, F.col("source").eqNullSafe(F.col("of"))).select(
         "id", "source", "size", "source_size", "target", pick.alias("pick"),
         F.when(F.col("target") > 0, F.least(F.lit(float(MAX_RATE)), F.col("weight") * F.exp("multiplier")))
         .otherwise(1.0).alias("rate"),
@@ -121,7 +142,7 @@ def mix_sources(docs: DataFrame, weights: tuple = WEIGHTS, id_col: str = "doc_id
     small = rated.where("not large").withColumn(
         "copies", F.when(F.col("size") == 0, 1).otherwise(F.floor(F.col("rate") + F.col("pick"))).cast("int"))
     taken = small.groupBy(F.col("source").alias("of")).agg(F.sum(F.col("copies") * F.col("size")).alias("taken"))
-    large = (rated.where("large").join(taken, F.col("source").eqNullSafe(F.col("of")), "left")
+    large = (rated.where("large").join(checked_broadcast(taken), F.col("source").eqNullSafe(F.col("of")), "left")
              .withColumn("left", F.col("target") - F.coalesce("taken", F.lit(0))))
     columns = ["id", "source", "size", "source_size", "target", "copies"]
     schema = small.select(*columns).schema

@@ -127,3 +127,13 @@ def test_one_row_of_each_group_stays(spark, documents):
             (None, "a text with two ids")]
     kept = keep_one_of_near_duplicates(spark, documents(rows), "").select("doc_id", "text").collect()
     assert sorted(map(tuple, kept), key=str) == sorted([*rows[:3], rows[5]], key=str)
+
+
+def test_rows_without_ids_reach_their_targets(spark, documents):
+    from corpus_pipeline import mix_to_target_weights
+
+    rows = [(None if i % 2 else 7, "w " * 10, None, "abc"[i % 3]) for i in range(9000)]
+    out = mix_sources(documents(rows)).groupBy("source", "target").agg(F.sum(F.col("size") * F.col("copies"))).collect()
+    assert len(out) == 3 and all(abs(taken - target) <= 0.03 * target for _, target, taken in out)
+    mixed = mix_to_target_weights(spark, documents(rows), "").groupBy("source").count().collect()
+    assert all(abs(10 * n - {s: t for s, t, _ in out}[source]) <= 2000 for source, n in mixed)

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tallyline.llm.language_id import identify_languages
-from tallyline.llm.quality_classifier import score_quality, train_quality_classifier
+from tallyline.llm.quality_classifier import leading_directions, score_quality, train_quality_classifier
 from tallyline.llm.quality_rules import apply_quality_rules, measure, repeated_words
 
 WORDS = {"en": "the of and to in is that for it was on are with as his they at be this from".split(),
@@ -87,3 +88,13 @@ def test_similar_texts_vote(spark, documents, odd_rows):
     assert all(0 <= score <= 1 for score in out.values())
     assert train_quality_classifier(docs, labels.limit(0)) is None
     assert {r["score"] for r in score_quality(docs, None).collect()} == {0.5}
+
+
+def test_leading_directions_span_what_all_directions_do():
+    rnd = np.random.default_rng(6)
+    rows = rnd.standard_normal((200, 30)).astype(np.float32) * np.linspace(3, 0.1, 30, dtype=np.float32)
+    values, vectors = leading_directions(rows @ rows.T, 8)
+    expected = np.linalg.eigvalsh((rows @ rows.T).astype(np.float64))[::-1][:8]
+    assert np.allclose(values, expected, rtol=1e-3)
+    assert np.allclose(rows @ (rows.T @ vectors), vectors * values, atol=0.05 * expected[-1])
+    assert len(leading_directions(np.zeros((3, 3), np.float32), 8)[0]) == 0
