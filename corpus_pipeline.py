@@ -28,15 +28,19 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     return score_quality(docs, model, keep=COLUMNS).where(F.col("score") >= THRESHOLD).select(COLUMNS)
 
 
-def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near duplicates, that of the smallest id.
+def with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Documents with a key ``row`` of their own, as ids can be missing or repeated.
 
-    Rows are told apart by a key of their own, as ids can be missing or repeated.
-    The keyed rows are stored, so that a key always means the same row.
+    They are stored, so that a key always means the same row.
     """
     path = scratch_path(spark, "keyed")
     docs.select(*COLUMNS, F.monotonically_increasing_id().alias("row")).write.parquet(path)
-    keyed = spark.read.parquet(path)
+    return spark.read.parquet(path)
+
+
+def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one row of each group of near duplicates, that of the smallest id."""
+    keyed = with_row_keys(spark, docs)
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")
     groups = near_duplicates(keyed.select(order.alias("key"), "text"), id_col="key")
     first = groups.select("component_id.row").distinct()
@@ -52,10 +56,9 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources reach their target words."""
-    copies = mix_sources(docs).where("copies > 0").select("doc_id", "copies").distinct()
-    repeated = docs.join(copies, docs["doc_id"].eqNullSafe(copies["doc_id"])).select(
-        *[docs[c] for c in COLUMNS], F.explode(F.sequence(F.lit(1), "copies")))
-    return repeated.select(COLUMNS)
+    keyed = with_row_keys(spark, docs)
+    copies = mix_sources(keyed, id_col="row").where("copies > 0").select("row", "copies")
+    return keyed.join(copies, "row").select(*COLUMNS, F.explode(F.sequence(F.lit(1), "copies"))).select(COLUMNS)
 
 
 def encode_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
