@@ -108,16 +108,20 @@ def despatch_records(payloads: DataFrame) -> DataFrame:
     return page_records(accepted_pages(distinct_pages(report), DESPATCHED_REPORT, (DESPATCHED_HEADER,)))
 
 
-def despatched_lines(payloads: DataFrame, start, end) -> DataFrame:
+def despatched_lines(payloads: DataFrame, start=None, end=None) -> DataFrame:
     """Despatched lines of the latest despatch fetch of each window, with a
-    valid despatch instant in ``[start 00:00:00, end 00:00:00]`` and a
-    quantity of decimal digits: order_id, sku, despatched_ts, qty_despatched."""
-    records = despatch_records(payloads).where(report_text_months("record", start, end))
+    valid despatch instant in ``[start 00:00:00, end 00:00:00]`` (any without
+    ``start``) and a quantity of decimal digits: fetch_id, order_id, sku,
+    despatched_ts, qty_despatched."""
+    records = despatch_records(payloads)
+    if start is not None:
+        records = records.where(report_text_months("record", start, end))
+    due = (F.col("despatched_ts").isNotNull() if start is None
+           else timestamp_window("despatched_ts", start, end))
     return (record_columns(records, DESPATCHED_FIELDS)
-            .select(F.col("sales_order_no").alias("order_id"), F.col("item_code").alias("sku"),
+            .select("fetch_id", F.col("sales_order_no").alias("order_id"), F.col("item_code").alias("sku"),
                     parse_report_ts("despatch_date").alias("despatched_ts"), "qty_despatched")
-            .where(timestamp_window("despatched_ts", start, end)
-                   & F.col("qty_despatched").rlike(r"^[0-9]+\z"))
+            .where(due & F.col("qty_despatched").rlike(r"^[0-9]+\z"))
             .withColumn("qty_despatched", F.col("qty_despatched").try_cast("bigint")))
 
 
@@ -126,7 +130,7 @@ def despatched_lines_window(spark: SparkSession, data_dir: str, start_date=DEFAU
     """Every despatched line of the window from the latest despatch fetches,
     parsed and typed: the despatch counterpart of the outstanding export."""
     start, end = parse_window(start_date, end_date)
-    return despatched_lines(tables.report_payloads(spark, data_dir), start, end)
+    return despatched_lines(tables.report_payloads(spark, data_dir), start, end).drop("fetch_id")
 
 
 def despatched_cancelled_lines(spark: SparkSession, data_dir: str, start_date=DEFAULT_START,

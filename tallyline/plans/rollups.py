@@ -87,3 +87,39 @@ def refund_backlog_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("lines"),
         F.count_distinct("order_id").alias("orders"),
         _qty())
+
+
+#: What each level of the refund totals names.
+TOTAL_LEVELS = ("store+week+sku", "store+week", "store+sku", "week+sku", "store", "week", "sku", "all")
+
+
+def refund_totals_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items, units and money to refund at every level of store, due week and product.
+
+    Counted are the items of cancelled or closed orders that the warehouse still holds,
+    each once however many lines match it.  Its week is that of its first valid
+    requested date.  ``level`` tells a column that the level leaves out from a store or
+    week that is missing.  Items are added up by store, week and product first, so that
+    the eight levels are made from these sums and not from all items.
+    """
+    orders = tables.store_orders(spark, data_dir).where(status_in("status", REFUND_STATUSES)) \
+        .select("entity_id", F.col("increment_id").alias("order_no"), "store_id")
+    items = tables.store_order_items(spark, data_dir)
+    held = (tables.outstanding_lines(spark, data_dir)
+            .groupBy(F.col("sales_order_no").alias("order_no"), F.col("item_code").alias("sku"))
+            .agg(F.min(parse_report_ts("requested_delivery_date")).alias("due")))
+    units = F.coalesce(truncate_quantity("qty_ordered"), F.lit(0))
+    amount = units.cast("decimal(20,0)") * F.coalesce("unit_price", F.lit(0).cast("decimal(12,4)"))
+    finest = (items.join(orders, items["order_id"] == orders["entity_id"]).join(held, ["order_no", "sku"])
+              .join(tables.read_table(spark, data_dir, "store_item_prices"), "item_id", "left")
+              .groupBy("store_id", F.date_trunc("week", "due").cast("date").alias("week"), "sku")
+              .agg(F.count(F.lit(1)).alias("items"), F.sum(units).alias("units"),
+                   F.sum(amount).cast("decimal(38,4)").alias("amount")))
+    # grouping_id() has a bit for each column that a level leaves out, the first one highest.
+    names = F.create_map(*[F.lit(x) for left_out, level in zip((0, 1, 2, 4, 3, 5, 6, 7), TOTAL_LEVELS)
+                           for x in (left_out, level)])
+    totals = finest.cube("store_id", "week", "sku").agg(
+        F.grouping_id().alias("left_out"), F.sum("items").alias("items"), F.sum("units").alias("units"),
+        F.sum("amount").cast("decimal(38,4)").alias("amount"))
+    return totals.select(names[F.col("left_out").cast("int")].alias("level"), "store_id", "week", "sku",
+                         "items", "units", "amount")
