@@ -18,7 +18,7 @@ from tallyline.functions.dates import parse_window
 from tallyline.plans import DEFAULT_END, DEFAULT_START
 from tallyline.session import scratch_path
 from tallyline.sources import tables
-from tallyline.streaming import jobs
+from tallyline.streaming import cancellations, jobs
 from tallyline.streaming.sources import stream_table
 
 
@@ -76,3 +76,23 @@ def stream_daily_open_counts_watermarked(spark: SparkSession, data_dir: str,
     lines = stream_table(spark, data_dir, tables.OUTSTANDING_LINES)
     jobs.run_to_files(jobs.daily_counts_watermarked(lines, lateness), out, ckpt)
     return spark.read.parquet(out).select("requested_date", F.col("lines").cast("bigint"))
+
+
+def stream_refund_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each cancelled or closed order, the warehouse lines to stop, or that its
+    refund can go out, from orders and lines that both arrive as streams."""
+    out, ckpt = _paths(spark, "stream-refund-release")
+    log = cancellations.refund_release_log(stream_table(spark, data_dir, tables.STORE_ORDERS),
+                                           stream_table(spark, data_dir, tables.OUTSTANDING_LINES))
+    jobs.run_to_files(log, out, ckpt)
+    return cancellations.resolve_refund_release(spark.read.parquet(out))
+
+
+def stream_ignored_cancellations(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    """Lines of cancelled or closed orders that arriving reports still list ``days`` days or
+    more after the order last changed."""
+    out, ckpt = _paths(spark, "stream-ignored-cancellations")
+    pages = stream_table(spark, data_dir, tables.REPORT_PAYLOADS)
+    jobs.run_to_files(jobs.payload_records_stream(pages), out, ckpt)
+    return cancellations.ignored_cancellations(jobs.latest_landings(spark.read.parquet(out)),
+                                               tables.store_orders(spark, data_dir), days)

@@ -60,7 +60,7 @@ def payload_records_stream(pages: DataFrame, dedupe_horizon: str | None = None)
     if dedupe_horizon is None:
         fresh = tagged.dropDuplicates([*PAGE_IDENTITY, "_digest"])
     else:
-        fresh = (tagged.withColumn("_landed", _as_utc_instant(F.col("fetched_at")))
+        fresh = (tagged.withColumn("_landed", as_utc_instant(F.col("fetched_at")))
                  .withWatermark("_landed", dedupe_horizon)
                  .dropDuplicatesWithinWatermark([*PAGE_IDENTITY, "_digest"])
                  .drop("_landed"))
@@ -77,12 +77,15 @@ def payload_records_stream(pages: DataFrame, dedupe_horizon: str | None = None)
             .select(*PAGE_KEY, "fetched_at", F.col("_pos").cast("int").alias("record_no"), *values))
 
 
+def latest_landings(log: DataFrame) -> DataFrame:
+    """Rows of the payload log that hold records, each page at its latest landing."""
+    latest = log.groupBy(*PAGE_KEY).agg(F.max("fetched_at").alias("fetched_at"))
+    return log.where(F.col("record_no") > 0).join(latest, [*PAGE_KEY, "fetched_at"], "left_semi")
+
+
 def resolve_payload_log(log: DataFrame) -> DataFrame:
     """Records of the payload log, each page at its latest landing."""
-    latest = log.groupBy(*PAGE_KEY).agg(F.max("fetched_at").alias("fetched_at"))
-    return (log.where(F.col("record_no") > 0)
-            .join(latest, [*PAGE_KEY, "fetched_at"], "left_semi")
-            .select(*PAGE_KEY, "record_no", *OUTSTANDING_FIELDS))
+    return latest_landings(log).select(*PAGE_KEY, "record_no", *OUTSTANDING_FIELDS)
 
 
 def flag_open_cancelled(lines: DataFrame, read_store: Callable[[], tuple[DataFrame, DataFrame]],
@@ -124,7 +127,7 @@ def daily_counts_stream(lines: DataFrame) -> DataFrame:
             .groupBy("requested_date").agg(F.count(F.lit(1)).alias("lines")))
 
 
-def _as_utc_instant(ntz: F.Column) -> F.Column:
+def as_utc_instant(ntz: F.Column) -> F.Column:
     """The instant whose UTC wall clock reads ``ntz``: event time for
     watermarks (which need a zoned timestamp) without any session zone."""
     days = F.datediff(ntz.cast("date"), F.lit("1970-01-01").cast("date")).cast("bigint")
@@ -145,7 +148,7 @@ def daily_counts_watermarked(lines: DataFrame, lateness: str = "20 days",
     horizon = F.current_timestamp() + F.make_dt_interval(days=F.lit(horizon_days))
     timed = (lines.select(parse_report_ts("requested_delivery_date").alias("requested_ts"))
              .where(F.col("requested_ts").isNotNull())
-             .select(_as_utc_instant(F.col("requested_ts")).alias("event_time"))
+             .select(as_utc_instant(F.col("requested_ts")).alias("event_time"))
              .where(F.col("event_time") <= horizon))
     counts = (timed.withWatermark("event_time", lateness)
               .groupBy(F.window("event_time", "1 day")).agg(F.count(F.lit(1)).alias("lines")))
