@@ -11,7 +11,7 @@ import duckdb
 
 PLANS = Path(__file__).resolve().parent.parent / "tallyline" / "plans"
 TABLES = ("store_orders", "store_order_items", "outstanding_lines", "report_payloads", "run_windows",
-          "store_item_prices", "published_lines")
+          "store_item_prices", "published_lines", "manual_refunds", "events")
 
 
 def norm(v):

@@ -51,3 +51,25 @@ def test_quantity_quantiles(spark, sf01):
     for p, q in got.items():
         assert sum(v <= q for v in values) >= (p - 0.001) * n
         assert sum(v >= q for v in values) >= (1 - p - 0.001) * n
+
+
+def test_orders_of_windows_from_daily_sketches(spark, sf01):
+    con = duckdb.connect()
+    held, cancelled = {}, {}
+    for order, text, _sku in _lines(sf01):
+        if order is not None and parse_ts(text) is not None:
+            held.setdefault(parse_ts(text).date(), set()).add(order)
+    for order, created in con.execute(f"SELECT increment_id, created_at FROM read_parquet('{sf01}/store_orders.parquet') "
+                                      "WHERE status IN ('canceled', 'closed') AND increment_id IS NOT NULL").fetchall():
+        cancelled.setdefault(created.date(), set()).add(order)
+
+    def exact(days, start, end):
+        return set().union(*(orders for day, orders in days.items() if start <= day <= end))
+
+    got = backlog.window_order_estimates(spark, sf01).collect()
+    for r in got:
+        a, b = (exact(days, r["start_date"], r["end_date"]) for days in (held, cancelled))
+        assert abs(r["held_orders"] - len(a)) <= max(1, 0.05 * len(a))
+        assert abs(r["cancelled_orders"] - len(b)) <= max(1, 0.05 * len(b))
+        assert abs(r["both_orders"] - len(a & b)) <= max(1, 0.05 * len(a | b))
+    assert len(got) > 100 and any(r["both_orders"] for r in got)
