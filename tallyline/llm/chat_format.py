@@ -52,9 +52,11 @@ def maximal_conversations(hashed: DataFrame) -> DataFrame:
 
 
 def _rendered(turn: Column) -> Column:
-    # Marks inside a message are broken up, so that no message can end its own turn.
-    safe = F.replace(F.coalesce(turn["text"], F.lit("")), F.lit("<|"), F.lit("< |"))
-    return F.concat(F.lit(TURN_START), F.coalesce(turn["role"], F.lit(NO_ROLE)), F.lit("\n"), safe,
+    # Marks inside a message or role are broken up, so that neither can end its own turn.
+    role, text = (F.replace(F.coalesce(turn[c], F.lit(default)), F.lit("<|"), F.lit("< |"))
+                  for c, default in (("role", NO_ROLE), ("text", "")))
+    # A line break ends the role.
+    return F.concat(F.lit(TURN_START), F.regexp_replace(role, r"[\r\n]+", " "), F.lit("\n"), text,
                     F.lit(f"{TURN_END}\n"))
 
 

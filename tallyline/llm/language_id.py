@@ -210,18 +210,21 @@ def identify_languages(docs: DataFrame, training: Column, keep: list[str]) -> Da
     Returns ``keep``, ``lang_pred``, ``cross_entropy``, ``score`` and
     ``accepted``.  A text whose cross-entropy exceeds that of almost all
     training texts of its language (``ACCEPTED``) is not accepted, and its
-    score sinks with the excess.  Every row gives one row, repeated rows too.
+    score sinks with the excess.  Every row gives one row, repeated rows too; columns
+    named like a new one are replaced.  An empty table gives an empty one.
     """
-    marked = docs.select(*[docs[c] for c in keep], docs["text"].alias("_said"),
+    keep = [c for c in keep if c not in ("lang_pred", "cross_entropy", "score", "accepted")]
+    # The caller's columns travel as one, so that no name can clash.
+    marked = docs.select(F.struct(F.lit(0).alias("_"), *[docs[c] for c in keep]).alias("_row"), docs["text"].alias("_said"),
                          F.when(training, docs["lang"]).alias("_lang"))
     models = train_language_models(marked.select(F.col("_lang").alias("lang"), F.col("_said").alias("text")))
-    scored = score_languages(marked, models, "_said", [*keep, "_lang"]).checkpoint()
+    scored = score_languages(marked, models, "_said", ["_row", "_lang"]).checkpoint()
     usual = (scored.where("_lang = lang_pred").groupBy("lang_pred")
              .agg(F.percentile_approx("cross_entropy", ACCEPTED, 1000).alias("_usual")))
     excess = F.greatest(F.lit(0.0), F.coalesce(F.col("cross_entropy") - F.col("_usual"), F.lit(0.0)))
     # One row per learned language, as many as the driver holds already.
     return scored.join(F.broadcast(usual), "lang_pred", "left").select(
-        *keep, "lang_pred", "cross_entropy", (F.col("posterior") * F.exp(-excess)).alias("score"),
+        *[F.col("_row")[c].alias(c) for c in keep], "lang_pred", "cross_entropy", (F.col("posterior") * F.exp(-excess)).alias("score"),
         ((excess == 0) & (F.col("lang_pred") != UNKNOWN)).alias("accepted"))
 
 

@@ -243,11 +243,15 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     like a new one are replaced.
     """
     revealed = _revealed_spans(docs, text).withColumnRenamed("digest", "_digest")
-    docs = with_fixed_forms(docs.withColumn("_text", F.coalesce(docs[text], F.lit(""))), "_text", "form_spans")
+    # The caller's columns travel as one, so that no name can clash.
+    kept = [c for c in docs.columns if c not in ("form_spans", "spans")]
+    docs = docs.select(F.struct(F.lit(0).alias("_"), *[docs[c] for c in kept]).alias("_row"),
+                       F.coalesce(docs[text], F.lit("")).alias("_text"))
+    docs = with_fixed_forms(docs, "_text", "form_spans")
     docs = docs.withColumn("_digest", _digest(F.col("_text"))).drop("_text").join(revealed, "_digest", "left")
     apart = F.filter("_revealed", lambda a: ~F.exists("form_spans", lambda s: (s["start"] < a["end"]) & (a["start"] < s["end"])))
     spans = F.array_sort(F.concat("form_spans", F.coalesce(apart, F.array().cast(_SPANS))))
-    return docs.withColumn("spans", spans).drop("_digest", "_revealed")
+    return docs.select(*[F.col("_row")[c].alias(c) for c in kept], "form_spans", spans.alias("spans"))
 
 
 def mask_spans(text: Column, spans: Column) -> Column:

@@ -4,8 +4,8 @@ Fixed cut-offs suit one kind of text.  Here every measure of a text is compared
 with the spread of that measure among texts of the same language and source.
 The spread comes from quantile sketches that are plain counts of logarithmic
 buckets: a quantile is right within ``ACCURACY``, sketches merge by adding
-counts, and the result does not depend on the order of rows.  A source with few
-texts in a language takes the merged sketch of the language.  The limits of a
+counts, and the result does not depend on the order of rows.  The limits of a source
+with few texts in a language are drawn towards those of the whole language.  The limits of a
 language with few texts are wider, as its quartiles are less certain; other
 languages say nothing about them, since words differ in length.
 """
@@ -30,7 +30,7 @@ ACCURACY = 0.01
 #: Interquartile ranges that a value may lie beyond the quartiles; more in a
 #: group of under GROUP_TEXTS texts.
 REACH = 3.0
-#: Texts that a source needs for thresholds of its own within a language.
+#: Texts from which on a source's limits within a language are wholly its own.
 GROUP_TEXTS = 200
 
 #: Measure: its value, the least interquartile range assumed, and whether low
@@ -123,7 +123,10 @@ def group_limits(measured: DataFrame) -> DataFrame:
 
     chosen = (limits(own, "own", ["_lang", "_source"])
               .join(limits(language, "language", ["_lang"]), ["_lang", "measure"]))
-    limit = F.when(F.col("own_texts") >= GROUP_TEXTS, F.col("own")).otherwise(F.col("language"))
+    # A source's own limits count the more, the more texts it has.
+    share = F.least(F.lit(1.0), F.col("own_texts") / GROUP_TEXTS)
+    limit = F.struct(*[(share * F.col("own")[end] + (1 - share) * F.col("language")[end]).alias(end)
+                       for end in ("low", "high")])
     return chosen.groupBy("_lang", "_source").agg(
         F.map_from_entries(F.collect_list(F.struct("measure", limit))).alias("_limits"))
 
@@ -142,12 +145,13 @@ def apply_quality_rules(docs: DataFrame, text: str = "text", lang: str = "lang",
     """
     working_dir(docs.sparkSession)
     kept = [c for c in (keep or docs.columns) if c not in {*_COUNTS, "base_failed", "broken", "kept"}]
-    grouped = docs.select(*[docs[c] for c in kept], docs[text].alias("_measured"),
+    # The caller's columns travel as one, so that no name can clash.
+    grouped = docs.select(F.struct(F.lit(0).alias("_"), *[docs[c] for c in kept]).alias("_row"), docs[text].alias("_measured"),
                           F.coalesce(F.concat(F.lit("="), docs[lang].cast("string")), F.lit("")).alias("_lang"),
                           F.coalesce(F.concat(F.lit("="), docs[source].cast("string")), F.lit("")).alias("_source"))
     measured = per_text(grouped, lambda texts: list(zip(*map(measure, texts))) or [[]] * len(_COUNTS),
                         [StructField(c, LongType()) for c in _COUNTS], "_measured",
-                        [*kept, "_lang", "_source"])
+                        ["_row", "_lang", "_source"])
     measured = measured.select(
         "*", F.expr("n_words < 20 or 100 * n_repeat_words > 30 * n_words").alias("base_failed"),
         *[F.expr(f"if(n_words > 0, {value}, 0D)").alias(name)
@@ -157,8 +161,8 @@ def apply_quality_rules(docs: DataFrame, text: str = "text", lang: str = "lang",
         F.when((F.col(m) > F.col("_limits")[m]["high"]) | (F.col(m) < F.col("_limits")[m]["low"]), m)
         for m in MEASURES]), lambda m: m.isNotNull())
     return (joined.withColumn("broken", broken)
-            .withColumn("kept", ~F.col("base_failed") & (F.size("broken") == 0))
-            .drop("_lang", "_source", "_limits", *MEASURES))
+            .select(*[F.col("_row")[c].alias(c) for c in kept], *_COUNTS, "base_failed", "broken",
+                    (~F.col("base_failed") & (F.size("broken") == 0)).alias("kept")))
 
 
 def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:

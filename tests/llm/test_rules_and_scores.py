@@ -98,3 +98,28 @@ def test_leading_directions_span_what_all_directions_do():
     assert np.allclose(values, expected, rtol=1e-3)
     assert np.allclose(rows @ (rows.T @ vectors), vectors * values, atol=0.05 * expected[-1])
     assert len(leading_directions(np.zeros((3, 3), np.float32), 8)[0]) == 0
+
+
+def test_columns_of_any_name_are_kept(documents):
+    from tallyline.llm.personal_data import find_personal_data
+
+    names = ["doc_id", "text", "lang", "source", "_text", "_digest", "_lang"]
+    docs = documents([(1, "write to a@b.cd", "en", "web")]).toDF(*names)
+    (found,) = find_personal_data(docs).collect()
+    assert tuple(found)[4:7] == (15, "theirs", "theirs") and len(found["spans"]) == 1
+    docs = docs.toDF("doc_id", "text", "lang", "source", "word_length", "symbol_share", "_source")
+    (judged,) = apply_quality_rules(docs).collect()
+    assert judged["word_length"] == 15 and judged["_source"] == "theirs" and judged["base_failed"]
+    named = docs.withColumnRenamed("word_length", "score")
+    assert identify_languages(named, F.lit(True), ["doc_id", "score", "_source"]).columns == [
+        "doc_id", "_source", "lang_pred", "cross_entropy", "score", "accepted"]
+
+
+def test_one_more_text_does_not_change_limits_at_once(documents):
+    rnd = random.Random(7)
+    # A source of marked-up texts beside a plain one of the same language.
+    rows = [(i, prose(rnd), "en", "web") for i in range(1000, 1600)]
+    rows += [(i, prose(rnd).replace(" ", " * "), "en", "notes") for i in range(201)]
+    kept = [sum(r["kept"] for r in apply_quality_rules(documents(rows[:600 + n])).where("source = 'notes'").collect())
+            for n in (199, 200, 201)]
+    assert max(kept) - min(kept) <= 3
