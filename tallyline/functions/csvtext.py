@@ -35,7 +35,7 @@ _QUOTED = r'(?s)^"((?:[^"]++|"")*+)"(.*)$'
 def first_line(text: Column | str) -> Column:
     """Text up to the first ``\\n`` or ``\\r\\n`` (the header of a payload)."""
     text = F.col(text) if isinstance(text, str) else text
-    return F.regexp_extract(text, r"^([^\n]*?)\r?(?:\n|$)", 1)
+    return F.regexp_extract(text, r"^([^\n]*?)\r?(?:\n|\z)", 1)
 
 
 def split_records(text: Column | str) -> Column:

@@ -19,6 +19,7 @@ from tallyline.plans import DEFAULT_END, DEFAULT_START
 from tallyline.plans.reconcile import number_rows, open_cancelled_rows
 from tallyline.plans.store import store_lines
 from tallyline.plans.warehouse import due_lines
+from tallyline.session import scratch_path
 from tallyline.sources import tables
 from tallyline.sources.payloads import (
     DESPATCHED_FIELDS, DESPATCHED_HEADER, DESPATCHED_REPORT, OUTSTANDING_FIELDS,
@@ -218,7 +219,7 @@ def payload_fetch_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
                    F.lit(False)).alias("complete"))
 
 
-def backlog_from_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_backlog(payloads: DataFrame) -> DataFrame:
     """One current backlog from the latest fetch of every report window, with the
     columns of the flat export.
 
@@ -226,8 +227,7 @@ def backlog_from_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     distinct line appears as often as in the one fetch that holds it most often.
     A line break inside a field counts and comes out as ``\\n``.
     """
-    report = latest_fetches(tables.report_payloads(spark, data_dir).where(
-        F.col("report_name") == OUTSTANDING_REPORT))
+    report = latest_fetches(payloads.where(F.col("report_name") == OUTSTANDING_REPORT))
     lines = record_columns(page_records(accepted_pages(distinct_pages(report))))
     lines = lines.select("fetch_id", *[F.replace(F.col(c), F.lit("\r\n"), F.lit("\n")).alias(c)
                                        for c in OUTSTANDING_FIELDS])
@@ -236,6 +236,13 @@ def backlog_from_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return most.select(*OUTSTANDING_FIELDS, F.explode(F.sequence(F.lit(1), F.col("n"))).alias("_copy")).drop("_copy")
 
 
-def write_backlog(spark: SparkSession, data_dir: str, path: str) -> None:
-    """Write the backlog as a table that can stand in for ``outstanding_lines``."""
-    backlog_from_reports(spark, data_dir).write.mode("overwrite").parquet(path)
+def backlog_from_reports(spark: SparkSession, data_dir: str, output_uri: str | None = None) -> DataFrame:
+    """Write the current backlog as table ``outstanding_lines`` of a data location, which the
+    reconciliation can read in place of the flat export, and read it back.
+
+    Without ``output_uri`` it goes to a new folder under the session's shared working folder.
+    """
+    folder = output_uri or scratch_path(spark, "backlog")
+    current_backlog(tables.report_payloads(spark, data_dir)).write.parquet(
+        tables.table_path(folder, tables.OUTSTANDING_LINES), mode="overwrite")
+    return tables.outstanding_lines(spark, folder)

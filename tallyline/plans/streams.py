@@ -75,7 +75,7 @@ def stream_daily_open_counts_watermarked(spark: SparkSession, data_dir: str,
     out, ckpt = _paths(spark, "stream-daily-counts-wm")
     lines = stream_table(spark, data_dir, tables.OUTSTANDING_LINES)
     jobs.run_to_files(jobs.daily_counts_watermarked(lines, lateness), out, ckpt)
-    return spark.read.parquet(out).select("requested_date", F.col("lines").cast("bigint"))
+    return spark.read.parquet(out).groupBy("requested_date").agg(F.sum("lines").alias("lines"))
 
 
 def stream_refund_release(spark: SparkSession, data_dir: str) -> DataFrame:

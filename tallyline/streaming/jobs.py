@@ -141,19 +141,20 @@ def daily_counts_watermarked(lines: DataFrame, lateness: str = "20 days",
     minus ``lateness``) passes the day's end; later lines are dropped.
 
     Days are calendar days of the wall-clock due time, whatever the session
-    time zone.  A line due more than ``horizon_days`` after the current time has
-    a mistyped date: it is left out, as it would end the counting of every
-    earlier day.
+    time zone.  A line due more than ``horizon_days`` after the current time may have
+    a mistyped date, which must not end the counting of every earlier day: it gives a
+    count of its own at once.  A day can thus have several rows, to be added up.
     """
     horizon = F.current_timestamp() + F.make_dt_interval(days=F.lit(horizon_days))
     timed = (lines.select(parse_report_ts("requested_delivery_date").alias("requested_ts"))
              .where(F.col("requested_ts").isNotNull())
-             .select(as_utc_instant(F.col("requested_ts")).alias("event_time"))
-             .where(F.col("event_time") <= horizon))
-    counts = (timed.withWatermark("event_time", lateness)
+             .select(as_utc_instant(F.col("requested_ts")).alias("event_time"), derive_date("requested_ts").alias("day")))
+    far_off = timed.where(F.col("event_time") > horizon).select(
+        F.col("day").alias("requested_date"), F.lit(1).cast("bigint").alias("lines"))
+    counts = (timed.where(F.col("event_time") <= horizon).withWatermark("event_time", lateness)
               .groupBy(F.window("event_time", "1 day")).agg(F.count(F.lit(1)).alias("lines")))
     day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("window.start")) / 86400).cast("int"))
-    return counts.select(day.alias("requested_date"), "lines")
+    return counts.select(day.alias("requested_date"), "lines").union(far_off)
 
 
 def run_to_files(stream: DataFrame, output: str, checkpoint: str,

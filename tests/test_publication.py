@@ -129,6 +129,13 @@ def test_failed_rerun_leaves_no_manifest_record(spark, tmp_path):
     assert not any(open(p).read() for p in glob.glob(str(tmp_path / "*.manifest.json" / "part-*")))
 
 
+def test_failed_first_run_leaves_nothing_at_the_manifest(spark, tmp_path):
+    broken = spark.range(1).select(F.col("id").alias("row_index"), F.raise_error(F.lit("stopped")).cast("string").alias("x"))
+    with pytest.raises(Exception, match="stopped"):
+        publish_report(spark, broken, str(tmp_path), dt.date(2022, 11, 1), dt.date(2022, 11, 1))
+    assert not glob.glob(str(tmp_path / "*.manifest.json"))
+
+
 def test_export_files_of_either_header(spark, tmp_path):
     # Made-up export files that differ in the name of the third column.
     record = """007,'1/11/2022 0:00:00'," a ""b"", c\nd\r",\n"""

@@ -77,7 +77,7 @@ def test_mistyped_far_date_does_not_end_the_counting(spark, tmp_path):
     lines = stream_folder(spark, landing, spark.read.parquet(landing).schema, 1)
     jobs.run_to_files(jobs.daily_counts_watermarked(lines), str(tmp_path / "out"), str(tmp_path / "ckpt"))
     got = {tuple(r) for r in spark.read.parquet(str(tmp_path / "out")).collect()}
-    assert got == {(dt.date(2022, 11, 1), 1), (dt.date(2022, 11, 2), 1)}
+    assert got == {(dt.date(2022, 11, 1), 1), (dt.date(2022, 11, 2), 1), (dt.date(2922, 11, 1), 1)}
 
 
 def test_daily_counts_restart_counts_late_lines(spark, sf01, tmp_path):

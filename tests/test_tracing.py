@@ -8,7 +8,8 @@ import pytest
 
 import brute_force as bf
 from oracles import as_multiset
-from tallyline.plans import payloads, refunds
+from tallyline.plans import payloads, reconcile, refunds
+from tallyline.sources import tables
 
 
 def _rows(spark, data_dir, table, *columns):
@@ -35,6 +36,15 @@ def test_backlog_holds_each_line_as_often_as_its_fullest_report(spark, folder, r
     assert expected and as_multiset(payloads.backlog_from_reports(spark, data_dir).collect()) == expected
 
 
+def test_reconciliation_reads_the_written_backlog(spark, sf001, tmp_path):
+    payloads.backlog_from_reports(spark, sf001, str(tmp_path))
+    for table in ("store_orders", "store_order_items"):
+        (tmp_path / f"{table}.parquet").symlink_to(f"{sf001}/{table}.parquet")
+    held = {(r["sales_order_no"], r["item_code"]) for r in tables.outstanding_lines(spark, str(tmp_path)).collect()}
+    paired = reconcile.open_cancelled_lines_all(spark, str(tmp_path)).collect()
+    assert paired and {(r["order_id"], r["sku"]) for r in paired} <= held
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_trace_counts_every_pair_of_order_and_product(spark, folder, request):
     data_dir = request.getfixturevalue(folder)
