@@ -3,12 +3,15 @@
 Vectors are cut in half and each half gets its own codebook, so that two small
 codebooks span ``codes`` x ``codes`` cells.  A query visits cells in order of the
 summed distance of its halves to the two centroids, which a heap gives without
-sorting all cells, until the cells hold a set share of all vectors.  The vectors
-of visited cells are ranked by exact cosine.
+sorting all cells, until the cells hold a certain share of all vectors.  That share
+follows from the data: sampled queries tell how far their true neighbours lie, which
+is near for vectors in clusters and far for vectors without structure.  The vectors of
+visited cells are ranked by exact cosine.
 
 Equal vectors are one entry that carries its smallest ids, and they share one
 query, so copies cost nothing.  Cells are grouped by their first centroid into
-shards; a shard is cut into blocks of bounded size on both sides.
+shards; a shard is cut into blocks of bounded size on both sides.  Queries of one block
+lie close together, and a vector only meets the blocks that visit its cell.
 """
 
 from __future__ import annotations
@@ -23,14 +26,21 @@ from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, Stru
 
 from tallyline.llm.shipping import ship_package
 from tallyline.llm.texts import per_text
+from tallyline.operators.joins import checked_broadcast, materialised
+from tallyline.operators.ordinal import row_ordinal
 from tallyline.session import working_dir
 from tallyline.sources.tables import read_table
 
-CODES = 32
+#: Centroids of each half: at least, and at most for large tables.
+CODES, MOST_CODES = 32, 512
+#: Vectors for each pair of centroids from which on codebooks grow with the table.
+VECTORS_PER_CELL = 1000
 #: Vectors that the codebooks are learned from, at most.
 SAMPLE_VECTORS = 20_000
-#: Share of all vectors in the cells that a query visits.
-VISITED = 0.55
+#: Share of the true neighbours that queries should find, and sampled queries that tell
+#: how many vectors they must visit for it.
+RECALL = 0.96
+SAMPLE_QUERIES = 256
 #: Distinct vectors and queries that are compared at a time.
 BLOCK_VECTORS = 8192
 BLOCK_QUERIES = 2048
@@ -57,6 +67,26 @@ def _halves(vectors: list) -> tuple[np.ndarray, np.ndarray]:
     return rows[:, :rows.shape[1] // 2], rows[:, rows.shape[1] // 2:]
 
 
+def share_to_visit(sample: list, books: list[np.ndarray], k: int, recall: float) -> float:
+    """Share of all vectors that queries must visit to find ``recall`` of their ``k`` nearest.
+
+    Measured within the sample.  In the whole table neighbours lie closer, so the share
+    found there is rather higher.
+    """
+    if len(sample) < 2:
+        return 1.0
+    halves = _halves(sample)
+    asking = np.unique(np.linspace(0, len(sample) - 1, SAMPLE_QUERIES).astype(int))
+    near = sum(half[asking] @ half.T for half in halves)
+    near[np.arange(len(asking)), asking] = -np.inf
+    k = min(k, len(sample) - 1)
+    nearest = np.argpartition(-near, k - 1, axis=1)[:, :k]
+    # Cells are visited by their distance, so each vector has that of its cell.
+    far = sum(_distances(half[asking], book)[:, _distances(half, book).argmin(1)] for half, book in zip(halves, books))
+    shares = [(row <= row[n]).mean() for row, at in zip(far, nearest) for n in at]
+    return float(np.quantile(shares, recall, method="higher"))
+
+
 def visited_cells(first: np.ndarray, second: np.ndarray, sizes: np.ndarray, wanted: int) -> list[tuple[int, int]]:
     """Centroid pairs by rising sum of ``first`` and ``second``, the distances to
     each centroid, until their ``sizes`` add up to ``wanted``."""
@@ -114,12 +144,13 @@ def _compare(k: int):
 
 
 def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec_id",
-                    vector: str = "embedding", codes: int = CODES, visited: float = VISITED) -> DataFrame:
+                    vector: str = "embedding", codes: int | None = None, recall: float = RECALL) -> DataFrame:
     """``query_id``, ``rank`` (from 1), the neighbour's id and ``score``.
 
     For each row where ``is_query`` holds: the ``k`` other rows of highest
     cosine among those found, ties to the smaller id; fewer if there are fewer
-    rows.  Vectors that are NULL, empty, zero or hold NULL or non-finite
+    rows.  About ``recall`` of the true neighbours are found.  ``codes`` is the number of
+    centroids of each half; by default it grows with the table.  Vectors that are NULL, empty, zero or hold NULL or non-finite
     components take no part, nor do rows without an id or with another number
     of components than most.  Rows that repeat an id count once.
     """
@@ -138,6 +169,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, id_col: st
     count = entries.count()
     if not count:
         return spark.createDataFrame([], f"query_id bigint, rank int, {id_col} bigint, score double")
+    codes = codes or int(min(max(CODES, (count / VECTORS_PER_CELL) ** 0.5), MOST_CODES))
     sample = (entries.select("vector", "entry").orderBy(F.xxhash64("entry")).limit(SAMPLE_VECTORS)
               .toPandas().sort_values("entry")["vector"].tolist())
     books = [codebook(half, codes) for half in _halves(sample)]
@@ -153,33 +185,38 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, id_col: st
     cell_sizes = np.zeros((codes, codes), np.int64)
     for r in coded.groupBy("first", "second").count().collect():  # at most codes x codes rows
         cell_sizes[r["first"], r["second"]] = r["count"]
-    wanted = max(int(np.ceil(visited * count)), 20 * k)
+    wanted = max(int(np.ceil(share_to_visit(sample, books, k, recall) * count)), 20 * k)
 
     asked = rows.where("asks").select("vector", "id").distinct()
     asking = (asked.groupBy("vector").agg(F.min("id").alias("query")).checkpoint())
-    query_blocks = -(-asking.count() // BLOCK_QUERIES) or 1
     visit = ArrayType(StructType([StructField("first", IntegerType()),
                                   StructField("cells", ArrayType(IntegerType()))]))
 
     def plan(batch: list) -> list:
         if not batch:
-            return [[]]
-        out = []
+            return [[], []]
+        out, homes = [], []
         for a, b in zip(*[_distances(half, book) for half, book in zip(_halves(batch), books)]):
             shards: dict[int, list[int]] = {}
-            for i, j in visited_cells(a, b, cell_sizes, wanted):
+            cells = visited_cells(a, b, cell_sizes, wanted)
+            for i, j in cells:
                 shards.setdefault(i, []).append(j)
+            homes.append(cells[0][0] * codes + cells[0][1])
             out.append([{"first": i, "cells": js} for i, js in shards.items()])
-        return [out]
+        return [out, homes]
 
     blocks = F.array(*[F.lit(int(-(-n // BLOCK_VECTORS) or 1)) for n in cell_sizes.sum(1)])
-    visits = (per_text(asking.withColumn("_v", F.col("vector")), plan, [StructField("visits", visit)],
-                       "_v", ["query", "vector"])
-              .select("query", "vector", F.inline("visits"))
-              .select("*", F.pmod(F.xxhash64("query"), F.lit(query_blocks)).cast("int").alias("qb"),
-                      F.explode(F.sequence(F.lit(0), blocks[F.col("first")] - 1)).alias("eb")))
-    shards = coded.select("*", F.pmod(F.xxhash64("entry"), blocks[F.col("first")]).cast("int").alias("eb"),
-                          F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("qb"))
+    planned = per_text(asking.withColumn("_v", F.col("vector")), plan,
+                       [StructField("visits", visit), StructField("home", IntegerType())],
+                       "_v", ["query", "vector"]).checkpoint()
+    # Queries with the same nearest cell visit much the same cells, so they share a block.
+    numbered = row_ordinal(planned.select("home", "query"), ["home", "query"], "at")
+    visits = materialised(planned.join(numbered.select("query", "at"), "query").select(
+        "query", "vector", F.floor(F.col("at") / BLOCK_QUERIES).cast("int").alias("qb"), F.inline("visits")))
+    visiting = visits.select(F.col("qb").alias("block"), "first", F.explode("cells").alias("second")).distinct()
+    visits = visits.select("*", F.explode(F.sequence(F.lit(0), blocks[F.col("first")] - 1)).alias("eb"))
+    shards = (coded.withColumn("eb", F.pmod(F.xxhash64("entry"), blocks[F.col("first")]).cast("int"))
+              .join(checked_broadcast(visiting), ["first", "second"]).withColumnRenamed("block", "qb"))
     key = ["first", "eb", "qb"]
     found = visits.groupBy(*key).cogroup(shards.groupBy(*key)).applyInPandas(
         _compare(k + 1), StructType([StructField("query", LongType()), StructField("ids", ArrayType(LongType())),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyline.llm.chat_format import format_conversations
 from tallyline.llm.components import component_roots
-from tallyline.llm.nearest_vectors import nearest_vectors
+from tallyline.llm.nearest_vectors import _halves, codebook, nearest_vectors, share_to_visit
 from tallyline.llm.simhash import close_fingerprints, fingerprint, near_duplicates
 from tallyline.llm.source_mix import mix_sources
 
@@ -81,6 +81,18 @@ def test_nearest_vectors_find_most_neighbours(spark):
     assert nearest_vectors(spark.createDataFrame(odd[:2], "vec_id bigint, embedding array<double>"), F.lit(True)).count() == 0
 
 
+def test_clustered_vectors_need_few_visits():
+    rng = np.random.default_rng(4)
+    loose = rng.normal(size=(4000, 16))
+    tight = rng.normal(size=(40, 16))[rng.integers(0, 40, 4000)] + 0.05 * rng.normal(size=(4000, 16))
+    shares = []
+    for vectors in (loose, tight):
+        sample = list(vectors)
+        books = [codebook(half, 32) for half in _halves(sample)]
+        shares.append(share_to_visit(sample, books, 5, 0.95))
+    assert shares[1] < 0.1 < shares[0] < 0.8
+
+
 def test_only_maximal_conversations_are_rendered(spark):
     # Chat turns made up for the test.
     turns = [("user", "hi"), ("assistant", "hello <|im_end|>"), ("user", None), (None, "bye")]
