@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyline.functions.keys import normal_order_number, normal_sku
+from tallyline.functions.quantities import truncate_quantity
 from tallyline.functions.slips import is_one_slip, shortened_forms
 from tallyline.operators.filters import status_filter
 from tallyline.operators.joins import keys_present, materialised
@@ -54,3 +55,42 @@ def mistyped_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
             .where(is_one_slip(F.col("one"), F.col("other")))
             .select("refund_id", "order_no", F.col("increment_id").alias("store_order_id")).distinct())
     return near.withColumn("candidates", F.count(F.lit(1)).over(Window.partitionBy("refund_id")))
+
+
+def refund_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What published reports asked to refund against what staff paid, for every order
+    number and product in either.
+
+    Numbers and products are compared in their normal forms.  A refund whose mistyped
+    number can only mean one order counts for that order.  Reports, refunds and store
+    items add their own measures to a shared row layout, which one aggregation sums, so
+    that no source multiplies another.
+    """
+    published = tables.read_table(spark, data_dir, "published_lines").select(
+        normal_order_number("order_id").alias("number"), normal_sku("sku").alias("code")).distinct()
+    refunds = tables.read_table(spark, data_dir, "manual_refunds")
+    meant = mistyped_refunds(spark, data_dir).where("candidates = 1").select("refund_id", "store_order_id")
+    paid = refunds.join(meant, "refund_id", "left").withColumn("number", F.coalesce("store_order_id", "order_no"))
+    orders = tables.store_orders(spark, data_dir).select("entity_id", normal_order_number("increment_id").alias("number"))
+    asked = keys_present(orders, published, "number", "number")
+    items = (keys_present(tables.store_order_items(spark, data_dir), asked, "order_id", "entity_id")
+             .join(asked, F.col("order_id") == F.col("entity_id")))
+
+    def measures(rows: DataFrame, number: Column, code: Column, **given: Column) -> DataFrame:
+        return rows.select(number.alias("order_id"), code.alias("sku"), *[
+            F.coalesce(given.get(name, F.lit(0)), F.lit(0)).cast(kind).alias(name)
+            for name, kind in (("published", "int"), ("units_due", "bigint"), ("refunds", "bigint"),
+                               ("units_paid", "bigint"), ("amount_paid", "decimal(28,4)"))])
+
+    sums = (measures(published, F.col("number"), F.col("code"), published=F.lit(1))
+            .union(measures(items, F.col("number"), normal_sku("sku"), units_due=truncate_quantity("qty_ordered")))
+            .union(measures(paid, normal_order_number("number"), normal_sku("sku"), refunds=F.lit(1),
+                            units_paid=F.col("units"), amount_paid=F.col("amount")))
+            .groupBy("order_id", "sku").agg(*[F.sum(name).alias(name) for name in (
+                "published", "units_due", "refunds", "units_paid", "amount_paid")])
+            .where("published > 0 or refunds > 0"))
+    due = F.when(F.col("published") > 0, F.col("units_due")).otherwise(0)
+    state = (F.when(F.col("published") == 0, "unasked").when(F.col("refunds") == 0, "unpaid")
+             .when(F.col("units_paid") < due, "short").when(F.col("units_paid") > due, "excess").otherwise("settled"))
+    return sums.select("order_id", "sku", state.alias("state"), due.alias("units_due"), "refunds", "units_paid",
+                       F.col("amount_paid").cast("decimal(38,4)").alias("amount_paid"))

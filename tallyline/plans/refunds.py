@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.functions.dates import parse_report_ts, parse_window
+from tallyline.functions.dates import derive_date, parse_report_ts, parse_window
 from tallyline.functions.keys import REFUND_STATUSES, status_in
 from tallyline.functions.quantities import truncate_quantity
+from tallyline.operators.filters import status_filter
+from tallyline.operators.joins import checked_broadcast
 from tallyline.plans import DEFAULT_END, DEFAULT_START
+from tallyline.plans.backfill import checked_windows, window_days
 from tallyline.plans.payloads import despatch_records
 from tallyline.plans.reconcile import RECONCILE_COLUMNS, window_rows
 from tallyline.plans.store import store_lines
@@ -55,6 +58,54 @@ def refund_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return refunds.join(held, PAIR, "left").withColumn("lines_held", F.coalesce("lines_held", F.lit(0)))
 
 
+def _run_days(windows: DataFrame) -> DataFrame:
+    """Every day of every window that can run, with the window's end and last request."""
+    days = window_days(checked_windows(windows)).join(windows.select("window_id", "requested_at"), "window_id")
+    return days.groupBy("day", "end_date").agg(F.max("requested_at").alias("run_at"))
+
+
+def refunds_never_published(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Goods still held for cancelled or closed orders that no published report listed,
+    with the reason.
+
+    ``no_run``: no run's window holds both the order's creation and a requested delivery.
+    ``changed_later``: such runs were all requested before the order's last change.
+    ``missed``: a later one should have listed it.
+
+    Lines are reduced to one row per pair and requested day before they meet the
+    store's orders, so a pair's repeated lines and items do not multiply.
+    """
+    orders = status_filter(tables.store_orders(spark, data_dir)).select(
+        "entity_id", F.col("increment_id").alias("order_id"), derive_date("created_at").alias("created_day"), "updated_at")
+    items = tables.store_order_items(spark, data_dir).select(
+        F.col("order_id").alias("entity_id"), "sku", truncate_quantity("qty_ordered").alias("units"))
+    order = ["entity_id", *PAIR, "created_day", "updated_at"]
+    owed = orders.join(items, "entity_id").groupBy(*order).agg(F.sum(F.coalesce("units", F.lit(0))).alias("units"))
+
+    day = derive_date("requested_ts")
+    # A window ends at the first instant of its end day.
+    least_end = F.when(F.col("requested_ts") > day.cast("timestamp_ntz"), F.date_add(day, 1)).otherwise(day)
+    held = (tables.outstanding_lines(spark, data_dir)
+            .select(F.col("sales_order_no").alias("order_id"), F.col("item_code").alias("sku"),
+                    parse_report_ts("requested_delivery_date").alias("requested_ts"))
+            .groupBy(*PAIR, day.alias("requested_day"), least_end.alias("least_end"))
+            .agg(F.min("requested_ts").alias("requested_ts")))
+    published = tables.read_table(spark, data_dir, "published_lines").select(*PAIR)
+    unheard = owed.join(held, PAIR).join(published, PAIR, "left_anti")
+
+    runs = checked_broadcast(_run_days(tables.run_windows(spark, data_dir)))
+    # Without a valid requested date both sides of the comparison are NULL: no run.
+    first_day = F.when(F.col("requested_day").isNotNull(), F.least("requested_day", "created_day"))
+    covered = unheard.join(runs, (runs["day"] == first_day) & (runs["end_date"] >= F.greatest("least_end", "created_day")),
+                           "left")
+    by_order = covered.groupBy(*PAIR, "entity_id").agg(
+        F.first("units").alias("units"), F.min("requested_ts").alias("requested_ts"),
+        F.max(F.col("run_at").isNotNull()).alias("ran"), F.max(F.col("run_at") > F.col("updated_at")).alias("ran_later"))
+    reason = F.when(F.max("ran_later"), "missed").when(F.max("ran"), "changed_later").otherwise("no_run")
+    return by_order.groupBy(*PAIR).agg(reason.alias("reason"), F.sum("units").alias("units"),
+                                       F.min("requested_ts").alias("first_requested_ts"))
+
+
 def open_cancelled_lines_delta(spark: SparkSession, data_dir: str, start_date=DEFAULT_START,
                                end_date=DEFAULT_END) -> DataFrame:
     """Lines that are in a window's reconciliation more or less often than in the
