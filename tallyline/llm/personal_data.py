@@ -44,11 +44,14 @@ _NUMBER = rf"(?<![^\s\"'(<\[:=]){_GROUPS}(?:\x20{_GROUPS})*+"
 #: Such numbers, and words with a digit or an at sign, from there on.
 _CANDIDATE = (rf"(?=[0-9@+(])(?:{FORMS['phone']}|{FORMS['card']}|{_ADDRESS}|{_NUMBER}"
               r"|[0-9@][^\x20\x09-\x0D]*+)")
-#: The part of such a word before that, without opening marks.
-_HEAD = r"[^\s\"'(<\[]*$"
 _CLOSING = f"{_CLOSERS}++$"
-#: Characters before a candidate in which its context is sought.
-_REACH = 100
+#: What comes before a candidate is read backwards, so that a search need not start
+#: at each character of a long text: the part of its word before the digit or at sign,
+#: without opening marks, then the two words before and the spaces before those.
+_BACK_HEAD = r"^([^\s\"'(<\[]*+)"
+_BACK_MARKS = r"\s*+(?:[\"'(<\[]++\s++)*+"
+_BACK_BEFORE = rf"{_BACK_HEAD}({_BACK_MARKS}(?:\S++\s*+){{0,2}}+)"
+_BACK_CONTEXT = rf"^{_BACK_MARKS}(\S++\s++\S++)"
 #: No other word of a context has a digit.
 _STAND_IN = "0"
 
@@ -150,18 +153,17 @@ def _with_candidates(docs: DataFrame, text: str) -> DataFrame:
     earlier candidate.
     """
     def split_head(m: Column) -> Column:
-        before = F.right(m["gap"], F.lit(_REACH))
-        head = F.regexp_extract(before, _HEAD, 0)
+        back = F.reverse(m["gap"])
+        head = F.reverse(F.regexp_extract(back, _BACK_HEAD, 1))
         return F.struct((m["start"] - F.char_length(head)).alias("start"), F.concat(head, m["value"]).alias("word"),
-                        F.left(before, F.char_length(before) - F.char_length(head)).alias("before"))
+                        F.reverse(F.regexp_extract(back, _BACK_BEFORE, 2)).alias("before"))
 
     def stand_in(m: Column) -> Column:
         return F.concat(m["before"], F.lit(_STAND_IN), F.regexp_extract(m["word"], _CLOSING, 0))
 
     def described(m: Column, i: Column) -> Column:
         earlier = [F.coalesce(F.get("_earlier", i - k), F.lit("")) for k in (2, 1)]
-        context = F.regexp_extract(F.right(F.concat(*earlier, m["before"]), F.lit(_REACH)),
-                                   r"(\S+\s+\S+)[\s\"'(<\[]*$", 1)
+        context = F.reverse(F.regexp_extract(F.reverse(F.concat(*earlier, m["before"])), _BACK_CONTEXT, 1))
         return F.struct(m["start"].alias("start"), F.regexp_replace(m["word"], _CLOSING, "").alias("value"),
                         F.regexp_replace(F.lower(context), r"\s+", " ").alias("context"))
 

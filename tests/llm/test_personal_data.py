@@ -80,6 +80,17 @@ def test_contexts_reach_over_earlier_identifiers(documents):
     assert out[100] == ["555-7713", "555-8899", "0791234567"] and out[101] == out[102] == []
 
 
+def test_contexts_hold_long_words(documents):
+    # Invented numbers after a word and spaces of any length.
+    word, gap = "desk/" * 400, " " * 300
+    rows = [(i, f"{word} at{gap}+1 (0{10 + i}) 555-77{10 + i} today") for i in range(30)]
+    rows += [(100, f"{word} at 555-7713, thanks"), (101, f"{word}x at 555-7713"), (102, f"{word} at ( \"555-7713")]
+    docs = documents(rows)
+    assert [tuple(r) for r in trusted_patterns(docs).collect()] == [(f"{word} at", "phone")]
+    out = {r["doc_id"]: [r["text"][s["start"]:s["end"]] for s in r["spans"]] for r in find_personal_data(docs).collect()}
+    assert out[100] == out[102] == ["555-7713"] and out[101] == []
+
+
 def test_rare_contexts_reveal_too(spark, documents):
     # Invented numbers: one phrase before thousands of them, another before six.
     rows = [(i, f"please call me at +1 (017) 555-{i} today") for i in range(1000, 5000)]
