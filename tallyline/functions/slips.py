@@ -21,10 +21,11 @@ def shortened_forms(text: Column) -> Column:
     return F.concat(F.array(F.struct(text.alias("form"), F.lit(0).alias("at"), F.lit("").alias("left_out"))), shorter)
 
 
-def is_one_slip(one: Column, other: Column) -> Column:
-    """Whether two texts whose ``form`` is equal are one slip apart at these places."""
+def is_one_slip(form: Column, one: Column, other: Column) -> Column:
+    """Whether two texts that share the shortened ``form`` are one slip apart at these places."""
     added = (one["at"] == 0) != (other["at"] == 0)
     replaced = (one["at"] == other["at"]) & (one["left_out"] != other["left_out"])
-    # The same character left out at neighbouring places: it changed places with the other.
-    swapped = (F.abs(one["at"] - other["at"]) == 1) & (one["left_out"] == other["left_out"])
+    # The same character left out at neighbouring places: it changed places with a different one.
+    between = F.substring(form, F.least(one["at"], other["at"]), F.lit(1))
+    swapped = (F.abs(one["at"] - other["at"]) == 1) & (one["left_out"] == other["left_out"]) & (between != one["left_out"])
     return added | ((one["at"] > 0) & (other["at"] > 0) & (replaced | swapped))

@@ -24,12 +24,43 @@ def unknown_refunds(refunds: DataFrame, orders: DataFrame, items: DataFrame) ->
     """Refunds with an order number and code that no order has together."""
     typed = refunds.where("order_no is not null and sku is not null").select(
         "refund_id", "order_no", normal_order_number("order_no").alias("number"), normal_sku("sku").alias("code"))
-    named = keys_present(orders.withColumn("number", normal_order_number("increment_id")), typed, "number", "number")
+    numbered = orders.select("entity_id", "increment_id", normal_order_number("increment_id").alias("number"))
+    named = materialised(keys_present(numbered, typed, "number", "number"))
     known = _with_codes(named, keys_present(items, named, "order_id", "entity_id"))
     known = known.select(normal_order_number("increment_id").alias("number"), "code")
     return typed.join(known, ["number", "code"], "left_anti")
 
 
+def number_forms(numbers: DataFrame, name: str) -> DataFrame:
+    """The distinct order numbers of a one-column table with their shortened forms, the
+    place left out as ``name``.
+
+    A number is spelled in full (``<name>_full``) and without leading zeros
+    (``<name>_short``); where both are the same text, its forms appear only once.
+    """
+    number, = numbers.columns
+    full, short = F.trim(number), normal_order_number(number)
+
+    def spelling(text: Column, is_full: bool, is_short: bool) -> Column:
+        return F.struct(F.lit(is_full).alias(f"{name}_full"), F.lit(is_short).alias(f"{name}_short"), text.alias("text"))
+
+    spellings = F.when(full == short, F.array(spelling(full, True, True))).otherwise(
+        F.array(spelling(full, True, False), spelling(short, False, True)))
+    return (numbers.distinct().select(number, F.inline(spellings))
+            .select("*", F.explode(shortened_forms(F.col("text"))).alias(name)).drop("text")
+            .withColumn("form", F.col(f"{name}.form")).withColumn(name, F.col(name).dropFields("form")))
+
+
+def numbers_one_slip_apart(typed: DataFrame, stored: DataFrame) -> DataFrame:
+    """Distinct pairs of order numbers from two one-column tables that are one slip apart,
+    both as they stand or both without leading zeros."""
+    # Either spelling of a number only meets the same spelling of others.
+    return (number_forms(typed, "one").join(number_forms(stored, "other"), "form")
+            .where("one_full and other_full or one_short and other_short")
+            .where(is_one_slip(F.col("form"), F.col("one"), F.col("other")))
+            .select(*typed.columns, *stored.columns).distinct())
+
+
 def mistyped_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cancelled or closed orders that staff may have meant where a refund's order number is
     not known: one typing slip away, and with the same product.
@@ -40,19 +71,12 @@ def mistyped_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     orders, items = tables.store_orders(spark, data_dir), tables.store_order_items(spark, data_dir)
     suspects = materialised(unknown_refunds(tables.read_table(spark, data_dir, "manual_refunds"), orders, items))
+    cancelled = status_filter(orders)
     coded = items.withColumn("code", normal_sku("sku"))
-    meant = _with_codes(status_filter(orders), keys_present(coded, suspects, "code", "code")).distinct()
-
-    def forms(rows: DataFrame, number: str, name: str) -> DataFrame:
-        # Either spelling of a number only meets the same spelling of others.
-        spellings = F.array(F.struct(F.lit("typed").alias("spelling"), F.trim(number).alias("text")),
-                            F.struct(F.lit("short").alias("spelling"), normal_order_number(number).alias("text")))
-        spelled = rows.select("*", F.inline(spellings))
-        return (spelled.select("*", F.explode(shortened_forms(F.col("text"))).alias(name))
-                .withColumn("form", F.col(f"{name}.form")).drop("text"))
-
-    near = (forms(suspects.drop("number"), "order_no", "one").join(forms(meant, "increment_id", "other"), ["code", "spelling", "form"])
-            .where(is_one_slip(F.col("one"), F.col("other")))
+    meant = _with_codes(cancelled, keys_present(coded, suspects, "code", "code"))
+    near = (suspects.select("refund_id", "order_no", "code")
+            .join(numbers_one_slip_apart(suspects.select("order_no"), cancelled.select("increment_id")), "order_no")
+            .join(meant, ["increment_id", "code"])
             .select("refund_id", "order_no", F.col("increment_id").alias("store_order_id")).distinct())
     return near.withColumn("candidates", F.count(F.lit(1)).over(Window.partitionBy("refund_id")))
 
