@@ -96,7 +96,7 @@ def refund_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
     meant = mistyped_refunds(spark, data_dir).where("candidates = 1").select("refund_id", "store_order_id")
     paid = refunds.join(meant, "refund_id", "left").withColumn("number", F.coalesce("store_order_id", "order_no"))
     orders = tables.store_orders(spark, data_dir).select("entity_id", normal_order_number("increment_id").alias("number"))
-    asked = keys_present(orders, published, "number", "number")
+    asked = materialised(keys_present(orders, published, "number", "number"))
     items = (keys_present(tables.store_order_items(spark, data_dir), asked, "order_id", "entity_id")
              .join(asked, F.col("order_id") == F.col("entity_id")))
 

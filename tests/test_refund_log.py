@@ -48,3 +48,5 @@ def test_mistyped_refund_counts_for_the_order_meant(spark, tmp_path):
         spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / f"{name}.parquet"))
     near = refund_log.mistyped_refunds(spark, str(tmp_path)).collect()
     assert sorted(map(tuple, near)) == [(1, "1010", "1001", 1), (2, "101", "1001", 1)]
+    settled = refund_log.refund_settlement(spark, str(tmp_path)).select("order_id", "sku", "state").collect()
+    assert sorted(map(tuple, settled)) == [("1001", "S3", "settled"), ("1001", "S4", "short"), ("1777", "T", "unasked")]
