@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tallyline.session import scratch_path
 from tallyline.sources import tables
-from tallyline.sources.csv_files import csv_scan, write_csv
+from tallyline.sources.csv_files import csv_scan, rows_for_files, write_csv
 
 EXPORTED = (tables.OUTSTANDING_LINES, tables.STORE_ORDERS, tables.STORE_ORDER_ITEMS, "published_lines")
-_FILES = 4
+_FILES = 4  # at least, for a table of as many rows
 
 
 def exported_and_read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -18,7 +18,8 @@ def exported_and_read(spark: SparkSession, data_dir: str, name: str) -> DataFram
     path = scratch_path(spark, f"csv-{name}")
     table = tables.read_table(spark, data_dir, name)
     # As text a timestamp has a fraction only where it needs one.
-    write_csv(table.select(*[F.col(c).cast("string") for c in table.columns]).repartition(_FILES), path)
+    write_csv(table.select(*[F.col(c).cast("string") for c in table.columns]), path,
+              file_rows=rows_for_files(table.count(), _FILES))
     return csv_scan(spark, path, infer_types=True)
 
 

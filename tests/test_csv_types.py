@@ -6,9 +6,11 @@ import datetime as dt
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from oracles import as_multiset
 from tallyline.plans import exports
+from tallyline.sources import csv_files
 from tallyline.sources.csv_files import csv_scan, with_inferred_types
 
 
@@ -53,3 +55,13 @@ def test_without_the_option_all_is_text(spark, odd, tmp_path):
     spark.createDataFrame([(1, 2.5)], "a int, b double").write.option("header", "true").csv(str(tmp_path / "x"))
     assert csv_scan(spark, str(tmp_path / "x")).dtypes == [("a", "string"), ("b", "string")]
     assert csv_scan(spark, str(tmp_path / "x"), infer_types=True).dtypes == [("a", "bigint"), ("b", "decimal(2,1)")]
+
+
+@pytest.mark.parametrize("rows, least", [(0, 0), (3, 3), (8, 4), (1000, 10)])
+def test_more_rows_go_to_more_files(spark, tmp_path, monkeypatch, rows, least):
+    monkeypatch.setattr(csv_files, "FILE_ROWS", 100)
+    spark.range(rows).selectExpr("id", "concat('line\\n', id) text").coalesce(1).write.parquet(str(tmp_path / "t.parquet"))
+    read = exports.exported_and_read(spark, str(tmp_path), "t")
+    files = [r["count"] for r in read.groupBy(F.input_file_name()).count().collect()]
+    assert len(files) >= least and sum(files) == rows and max(files, default=0) <= 100
+    assert {r["text"] for r in read.collect()} == {f"line\n{i}" for i in range(rows)}
