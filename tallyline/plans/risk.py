@@ -25,6 +25,8 @@ from tallyline.sources import tables
 
 TRAIN_BEFORE = _dt.date(2022, 7, 1)
 BULK_UNITS = 10
+# Orders and lines that one task groups and joins, about; bounds its memory.
+ROWS_PER_TASK = 500_000
 
 _NUMERIC = ("lines", "skus", "units", "max_units", "bulk_lines", "fractional_lines",
             "log_units", "no_lines")
@@ -32,9 +34,15 @@ _NUMERIC = ("lines", "skus", "units", "max_units", "bulk_lines", "fractional_lin
 
 def order_features(orders: DataFrame, items: DataFrame) -> DataFrame:
     """One row per order with a non-NULL status: features and the label
-    (1.0 when the status is exactly ``canceled``)."""
+    (1.0 when the status is exactly ``canceled``).
+
+    Lines and orders are dealt out by order once, to as many tasks as their number asks
+    for, and each task groups and joins its own orders.
+    """
+    tasks = max(orders.sparkSession.sparkContext.defaultParallelism,
+                (orders.count() + items.count()) // ROWS_PER_TASK + 1)
     qty = F.col("qty_ordered").cast("double")
-    per_order = items.groupBy("order_id").agg(
+    per_order = items.select("order_id", "sku", "qty_ordered").repartition(tasks, "order_id").groupBy("order_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_distinct("sku").alias("skus"),
         F.coalesce(F.sum(qty), F.lit(0.0)).alias("units"),
@@ -46,7 +54,7 @@ def order_features(orders: DataFrame, items: DataFrame) -> DataFrame:
         F.col("store_id").cast("int").alias("store_id"),
         F.hour("created_at").alias("hour"),
         (F.dayofweek("created_at") - 1).alias("weekday"),
-        (F.col("status") == "canceled").cast("double").alias("label"))
+        (F.col("status") == "canceled").cast("double").alias("label")).repartition(tasks, "entity_id")
     joined = base.join(per_order, base["entity_id"] == per_order["order_id"], "left").drop("order_id")
     filled = joined.fillna(0, subset=["lines", "skus", "units", "max_units", "bulk_lines",
                                       "fractional_lines"])

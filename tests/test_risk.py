@@ -30,3 +30,13 @@ def test_features_never_use_status_or_updates():
                 value = stage.getOrDefault(param)
                 used.update(value if isinstance(value, list) else [value])
     assert not {"status", "updated_at", "label"} & used
+
+
+def test_features_of_more_orders_take_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(risk, "ROWS_PER_TASK", 100)
+    orders = spark.range(2000).selectExpr("id entity_id", "timestamp_ntz'2022-01-01 10:00:00' created_at", "1S store_id", "'closed' status")
+    items = spark.range(6000).selectExpr("id item_id", "id % 1500 order_id", "string(id % 2) sku", "decimal(id % 3) qty_ordered")
+    features = risk.order_features(orders, items)
+    sizes = [r["count"] for r in features.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 2000 and max(sizes) <= 100
+    assert {tuple(r) for r in features.select("lines", "skus").collect()} == {(4, 1), (0, 0)}
